@@ -27,6 +27,16 @@ def _loss(a: Column, b: Column, loss: str) -> Column:
     raise ValueError(f"unknown loss: {loss}")
 
 
+def column_of(matrix: str | Column, j: int) -> Column:
+    """Column ``j`` of a row-major matrix: one value per row."""
+    return F.transform(_col(matrix), lambda row: F.element_at(row, j + 1))
+
+
+def field_of(rows: str | Column, name: str) -> Column:
+    """Field ``name`` of every struct in an array."""
+    return F.transform(_col(rows), lambda r: r[name])
+
+
 def zeros_like(x: str | Column) -> Column:
     """A reconstruction of all zeros with the shape of ``x``."""
     return F.transform(_col(x), lambda row: F.transform(row, lambda v: F.lit(0.0)))

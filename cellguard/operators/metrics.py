@@ -264,7 +264,9 @@ def evaluate_scores(
     Without a threshold the ROC-optimal one is used; prediction is ``score >= t``.
     """
     if threshold is None:
-        thr = optimal_threshold(scores, score, label, buckets).select(F.col("threshold").alias("_t"))
+        # one row even when the ROC is undefined (a single class): the threshold is then null
+        best = optimal_threshold(scores, score, label, buckets).select(F.col("threshold").alias("_t"))
+        thr = scores.sparkSession.range(1).join(best, how="left").select("_t")
     else:
         thr = scores.sparkSession.range(1).select(F.lit(float(threshold)).alias("_t"))
     predicted = scores.crossJoin(F.broadcast(thr)).withColumn(

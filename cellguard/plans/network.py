@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellguard.functions.errors import column_of
 from cellguard.operators import aggregate as agg
 from cellguard.operators import clean
 from cellguard.operators.ordering import dense_index, time_bucket
@@ -187,7 +188,7 @@ def sequence_messages(spark: SparkSession, data_dir: str, seq_len: int = DEVICE_
     seqs = cut_sequences(indexed, seq_len, keys=[DEVICE], label=None, extra_last=meta)
     features = F.map_from_arrays(
         F.array(*[F.lit(f) for f in INPUT_FEATURES]),
-        F.array(*[F.transform("x", lambda r, j=j: r[j]) for j in range(len(INPUT_FEATURES))]),
+        F.array(*[column_of("x", j) for j in range(len(INPUT_FEATURES))]),
     )
     return seqs.select(
         F.col(DEVICE).alias("device_id"),

@@ -67,3 +67,26 @@ def new_output_path(spark: SparkSession, kind: str) -> str:
     import uuid
 
     return os.path.join(work_dir(spark), kind, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Tasks that run NumPy code (the model, explainers, state functions) import
+    the package on the executors.  Where it is not installed there, a zip of
+    it is distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    base = os.path.join(tempfile.mkdtemp(prefix="cellguard-py-"), "cellguard")
+    archive = shutil.make_archive(base, "zip", root_dir=root, base_dir="cellguard")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

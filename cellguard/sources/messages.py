@@ -12,18 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellguard.functions.errors import field_of
 from cellguard.schema import DECLARED_COLUMNS, INPUT_FEATURES, TIME
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 CORRUPT = "_corrupt"
 
 # Columns a tick message may carry, with their Spark element types.
-TICK_COLUMNS: list[tuple[str, str]] = [(n, "string" if n == TIME else t) for n, t in DECLARED_COLUMNS]
-
-
-def tick_message_schema(columns: Sequence[tuple[str, str]] = TICK_COLUMNS) -> str:
-    """DDL of a tick message: one array per column, plus the corrupt-record field."""
-    return ", ".join(f"`{n}` array<{t}>" for n, t in columns) + f", `{CORRUPT}` string"
+TICK_COLUMNS: list[tuple[str, str]] = list(DECLARED_COLUMNS)
 
 
 def parse_json(payload: str | Column, schema: str) -> Column:
@@ -58,25 +54,24 @@ def encode_ticks(
     fields = [cell(c).alias(c) for c in cols if c != order_col]
     rows = F.struct(F.col(order_col).alias("_k"), *fields, *([cell(order_col).alias(order_col)] if order_col in cols else []))
     grouped = df.where(F.col(time_col).isNotNull()).groupBy(time_col).agg(F.sort_array(F.collect_list(rows)).alias("_rows"))
-    payload = F.to_json(F.struct(*[F.transform("_rows", lambda r, c=c: r[c]).alias(c) for c in cols]))
+    payload = F.to_json(F.struct(*[field_of("_rows", c).alias(c) for c in cols]))
     return grouped.select(time_col, F.size("_rows").cast("int").alias("devices"), payload.alias("payload"))
 
 
-def decode_tick_payloads(
-    messages: DataFrame,
-    payload: str = "payload",
-    id_col: str = "msg_id",
-    columns: Sequence[tuple[str, str]] = TICK_COLUMNS,
-) -> DataFrame:
-    """Parse tick messages; adds ``_msg`` (the parsed struct), ``_n`` and ``bad``.
+def decode_tick_payloads(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """Parse tick messages into ``_m`` (column name to list of raw values), ``_n`` and ``bad``.
 
-    A message is bad when it does not parse or its present lists differ in length.
+    Values are kept as text and typed when rows are built, so one parse serves
+    any set of columns.  A message is bad when it is not valid JSON or its lists
+    differ in length.
     """
-    parsed = messages.withColumn("_msg", parse_json(payload, tick_message_schema(columns)))
-    sizes = F.array(*[F.size(F.col(f"_msg.`{n}`")) for n, _ in columns])
-    present = F.filter(sizes, lambda s: s >= 0)
-    bad = F.col(f"_msg.{CORRUPT}").isNotNull() | (F.size(present) == 0) | (F.array_min(present) != F.array_max(present))
-    return parsed.withColumn("_n", F.array_max(present)).withColumn("bad", F.coalesce(bad, F.lit(True)))
+    parsed = messages.withColumn("_m", F.from_json(F.col(payload), "map<string, array<string>>"))
+    lengths = F.array_distinct(F.transform(F.map_values("_m"), lambda a: F.size(a)))
+    staged = parsed.withColumn("_lengths", lengths)
+    bad = F.try_parse_json(F.col(payload)).isNull() | F.col("_m").isNull() | (F.size("_lengths") != 1)
+    return staged.withColumn("_n", F.element_at("_lengths", 1)).withColumn("bad", F.coalesce(bad, F.lit(True))).drop(
+        "_lengths"
+    )
 
 
 def explode_ticks(
@@ -85,14 +80,18 @@ def explode_ticks(
     columns: Sequence[tuple[str, str]] = TICK_COLUMNS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per device element of each good decoded message: ``msg_id, pos`` and columns."""
+    """One row per device element of each good decoded message: ``msg_id, pos`` and ``columns``.
+
+    Absent columns and null elements give nulls; times are parsed from ISO text
+    with their offset honoured.
+    """
     good = decoded.where(~F.col("bad") & (F.col("_n") > 0))
 
     def element(name: str, dtype: str, j: Column) -> Column:
-        v = F.try_element_at(F.col(f"_msg.`{name}`"), j + 1)
+        v = F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), j + 1)
         if name == TIME:
             return F.to_timestamp(v).alias(name)
-        return v.alias(name)
+        return v.try_cast(dtype).alias(name)
 
     rows = F.transform(
         F.sequence(F.lit(0), F.col("_n") - 1),
@@ -104,12 +103,12 @@ def explode_ticks(
 def decode_ticks(messages: DataFrame, payload: str = "payload", id_col: str = "msg_id") -> DataFrame:
     """Rows of all good tick messages; a payload delivered twice counts once, under its smallest id."""
     unique = messages.groupBy(payload).agg(F.min(id_col).alias(id_col))
-    return explode_ticks(decode_tick_payloads(unique, payload, id_col), id_col)
+    return explode_ticks(decode_tick_payloads(unique, payload), id_col)
 
 
 def quarantined_ticks(messages: DataFrame, payload: str = "payload", id_col: str = "msg_id") -> DataFrame:
     """The ids and payloads of tick messages that cannot be decoded."""
-    decoded = decode_tick_payloads(messages, payload, id_col)
+    decoded = decode_tick_payloads(messages, payload)
     return decoded.where(F.col("bad")).select(id_col, payload)
 
 

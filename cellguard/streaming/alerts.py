@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cellguard.operators.sequences import time_index
 from cellguard.schema import DEVICE, TIME
+from cellguard.session import ship_package
 
 ALERT_COUNT = 5
 WINDOW_SECONDS = 300
@@ -89,6 +90,7 @@ def debounce_alerts(
     pairs count once.  Output: ``imeisv, alert_time, anomaly_count, window_seconds``.
     """
     b = max(int(chunk), count)
+    ship_package(anomalies.sparkSession)
     events = anomalies.select(F.col(key).alias(DEVICE), F.col(time_col).alias(TIME)).where(
         F.col(TIME).isNotNull() & F.col(DEVICE).isNotNull()
     ).distinct()
