@@ -110,3 +110,10 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def federated_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example-weighted element-wise mean of client weights per round and tensor."""
     return runs.federated_average(table(spark, data_dir, "client_updates"))
+
+
+def explanation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored explanation as CSV, JSON, text, Markdown and HTML documents."""
+    from cellguard.sources.exports import explanation_reports as reports
+
+    return reports(table(spark, data_dir, "attributions"))
