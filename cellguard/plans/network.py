@@ -15,7 +15,7 @@ from cellguard.operators import aggregate as agg
 from cellguard.operators import clean
 from cellguard.operators.ordering import dense_index, time_bucket
 from cellguard.operators.sequences import cut_sequences, device_time_index, network_time_index
-from cellguard.plans.prepare import cleaned_telemetry, raw_telemetry
+from cellguard.plans.prepare import CLEANED_TELEMETRY_SQL, cleaned_telemetry, not_nan_sql, raw_telemetry
 from cellguard.schema import DEVICE, INPUT_FEATURES, LABEL, TIME
 from cellguard.session import cut_lineage, new_output_path, table
 
@@ -200,3 +200,54 @@ def sequence_messages(spark: SparkSession, data_dir: str, seq_len: int = DEVICE_
         "cell",
         F.col("attack_number").cast("int").alias("attack_number"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
+_CLEAN_CTE = f"WITH clean AS ({CLEANED_TELEMETRY_SQL})"
+_AVGS = ", ".join(f"avg({f}) AS {f}" for f in INPUT_FEATURES)
+
+TICK_AVERAGES_SQL = f"{_CLEAN_CTE} SELECT report_time, {_AVGS}, max(attack) AS attack FROM clean GROUP BY report_time"
+
+NETWORK_SCALER_SQL = (
+    f"{_CLEAN_CTE}, ticks AS (SELECT report_time, {_AVGS}, max(attack) AS attack FROM clean GROUP BY report_time) "
+    + " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, avg({f}) AS mean, "
+        f"CASE WHEN coalesce(stddev_pop({f}), 0) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS scale "
+        f"FROM ticks WHERE attack = 0"
+        for f in INPUT_FEATURES
+    )
+)
+
+NETWORK_TIME_INDEX_SQL = (
+    f"{_CLEAN_CTE}, ticks AS (SELECT report_time, max(attack) AS attack FROM clean GROUP BY report_time) "
+    "SELECT report_time, row_number() OVER (ORDER BY report_time) - 1 AS time_idx, attack FROM ticks"
+)
+
+ATTACK_PERIODS_SQL = """
+WITH ticks AS (
+  SELECT report_time, max(attack) AS attack FROM telemetry
+  WHERE report_time IS NOT NULL AND attack IS NOT NULL GROUP BY report_time
+), idx AS (
+  SELECT report_time, attack, row_number() OVER (ORDER BY report_time) - 1 AS i FROM ticks
+), hits AS (
+  SELECT report_time, i, i - row_number() OVER (ORDER BY i) AS run FROM idx WHERE attack = 1
+)
+SELECT min(i) AS first_idx, max(i) AS last_idx, min(report_time) AS first_time, max(report_time) AS last_time
+FROM hits GROUP BY run
+"""
+
+DATASET_PROFILE_SQL = """
+SELECT imeisv, count(*) AS rows, count(*) FILTER (WHERE attack = 1) AS attack_rows,
+       count(*) FILTER (WHERE attack = 0) AS benign_rows, min(report_time) AS first_time,
+       max(report_time) AS last_time,
+       min(ul_bitrate) FILTER (WHERE {ok}) AS min_ul_bitrate,
+       max(ul_bitrate) FILTER (WHERE {ok}) AS max_ul_bitrate
+FROM telemetry GROUP BY ROLLUP (imeisv)
+""".format(ok=not_nan_sql("ul_bitrate"))
+
+DEVICE_ROLES_SQL = "SELECT imeisv, bool_or(malicious = 1) AS is_malicious FROM telemetry GROUP BY imeisv"
+
+DEVICE_METRIC_SERIES_SQL = """
+SELECT imeisv, right(imeisv, 5) AS label, report_time, ul_bitrate AS value
+FROM telemetry WHERE report_time IS NOT NULL
+"""

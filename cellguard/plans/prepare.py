@@ -158,3 +158,36 @@ def write_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def device_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered devices."""
     return table(spark, data_dir, "devices").select(DEVICE, "ip", "type", "malicious", "in_attacks")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with its statement.
+_KEPT = ", ".join(KEPT_COLUMNS)
+_CLEAN = ", ".join(CLEAN_ORDER)
+_DOUBLES = ["dl_bitrate", "dl_retx", "dl_tx", "ul_bitrate", "ul_mcs", "ul_retx", "ul_tx", "turbo_decoder_avg",
+            "dl_mcs", "ul_path_loss", "ul_phr", "p_ue", "pusch_snr"]
+
+
+def not_nan_sql(col: str) -> str:
+    """DuckDB test that a double is a number (text form too, for NaNs with any payload bits)."""
+    return f"(NOT isnan({col}) AND lower(CAST({col} AS VARCHAR)) NOT LIKE '%nan%')"
+
+
+_COMPLETE = " AND ".join([f"{c} IS NOT NULL" for c in CLEAN_ORDER] + [not_nan_sql(c) for c in _DOUBLES])
+
+PROJECT_COLUMNS_SQL = f"SELECT {_KEPT} FROM telemetry"
+
+DISTINCT_KEPT_ROWS_SQL = f"SELECT DISTINCT {_CLEAN} FROM telemetry"
+
+COMPLETE_ROWS_SQL = f"SELECT {_CLEAN} FROM telemetry WHERE {_COMPLETE}"
+
+CLEANED_TELEMETRY_SQL = f"SELECT DISTINCT {_CLEAN} FROM telemetry WHERE {_COMPLETE}"
+
+BENIGN_ROWS_SQL = "SELECT * FROM telemetry WHERE attack = 0"
+
+REGISTERED_ROWS_SQL = "SELECT * FROM telemetry WHERE imeisv IN (SELECT imeisv FROM devices)"
+
+RELABELLED_ROWS_SQL = """
+SELECT t.* REPLACE (CAST(coalesce(list_contains(d.in_attacks, CAST(t.attack_number AS INTEGER)), false) AS BIGINT) AS attack)
+FROM telemetry t JOIN devices d ON t.imeisv = d.imeisv
+"""

@@ -117,3 +117,149 @@ def explanation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellguard.sources.exports import explanation_reports as reports
 
     return reports(table(spark, data_dir, "attributions"))
+
+
+# Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
+_GRID = (
+    "SELECT s AS step, f.feature, f.idx AS feature_idx FROM range(12) r(s), "
+    "(SELECT unnest(['" + "','".join(INPUT_FEATURES) + "']) AS feature, "
+    "unnest(range(8)) AS idx) f"
+)
+_PARSED = (
+    "SELECT *, CASE WHEN regexp_matches(cell, '^(.*)_([0-9]+)$') THEN regexp_extract(cell, '^(.*)_([0-9]+)$', 1) END AS feature, "
+    "CASE WHEN regexp_matches(cell, '^(.*)_([0-9]+)$') THEN CAST(regexp_extract(cell, '^(.*)_([0-9]+)$', 2) AS INTEGER) END AS step "
+    "FROM attributions"
+)
+_DENSE = (
+    f"WITH g AS ({_GRID}), p AS ({_PARSED}), r AS (SELECT DISTINCT report_id, method FROM attributions) "
+    "SELECT r.report_id, r.method, g.step, g.feature, coalesce(p.weight, 0.0) AS weight, p.value "
+    "FROM r CROSS JOIN g LEFT JOIN p ON p.report_id = r.report_id AND p.step = g.step AND p.feature = g.feature"
+)
+
+SEQUENCE_CELLS_SQL = f"SELECT report_id, cell, feature, step, weight FROM ({_PARSED})"
+
+DENSE_ATTRIBUTIONS_SQL = f"SELECT report_id, step, feature, weight, value FROM ({_DENSE})"
+
+ATTRIBUTION_BY_FEATURE_SQL = (
+    f"SELECT report_id, feature, avg(weight) AS mean_weight, stddev_pop(weight) AS std_weight FROM ({_DENSE}) "
+    "GROUP BY report_id, feature"
+)
+
+ATTRIBUTION_BY_TIMESTEP_SQL = (
+    f"SELECT report_id, step, avg(weight) AS mean_weight, stddev_pop(weight) AS std_weight FROM ({_DENSE}) "
+    "GROUP BY report_id, step"
+)
+
+ATTRIBUTION_SUMMARY_SQL = f"""
+WITH per AS (
+  SELECT method, feature || '_' || step AS cell, avg(abs(weight)) AS mean_abs_weight FROM ({_DENSE})
+  GROUP BY method, feature, step
+)
+SELECT method, cell, mean_abs_weight,
+       CAST(row_number() OVER (PARTITION BY method ORDER BY mean_abs_weight DESC, cell) AS INTEGER) AS rank
+FROM per
+"""
+
+ATTRIBUTION_DEPENDENCE_SQL = "SELECT report_id, instance, value, weight FROM attributions WHERE cell = 'ul_bitrate_11'"
+
+ATTRIBUTION_PATH_SQL = """
+SELECT report_id,
+       CAST(row_number() OVER w AS INTEGER) AS position, cell, weight,
+       base_value + sum(weight) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+FROM attributions
+WINDOW w AS (PARTITION BY report_id ORDER BY abs(weight) DESC, cell)
+"""
+
+TOP_FEATURES_SQL = f"""
+WITH f AS (SELECT unnest(['{"','".join(INPUT_FEATURES)}']) AS feature, unnest(range(8)) AS idx),
+p AS ({_PARSED}),
+r AS (SELECT DISTINCT report_id FROM attributions),
+per AS (
+  SELECT r.report_id, f.feature, f.idx, coalesce(sum(abs(p.weight)), 0) AS s
+  FROM r CROSS JOIN f LEFT JOIN p ON p.report_id = r.report_id AND p.feature = f.feature
+  GROUP BY r.report_id, f.feature, f.idx
+),
+imp AS (
+  SELECT report_id, feature, idx,
+         coalesce(s / nullif(sum(s) OVER (PARTITION BY report_id), 0), 0) AS importance
+  FROM per
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY importance DESC, idx) AS rank FROM imp
+)
+SELECT report_id, CAST(rank AS INTEGER) AS rank, feature, importance FROM ranked WHERE rank <= 3
+"""
+
+LATEST_EXPLANATIONS_SQL = """
+WITH pick AS (
+  SELECT instance, method, arg_max(report_id, (created_at, report_id)) AS report_id
+  FROM attributions GROUP BY instance, method
+)
+SELECT a.instance, a.method, a.report_id, a.created_at, a.cell, a.weight
+FROM attributions a JOIN pick USING (instance, method, report_id)
+"""
+
+_SERIES = """
+  SELECT run_id, step, arg_max(value, ts) AS value FROM run_metrics
+  WHERE metric = '{metric}' AND value IS NOT NULL AND NOT isnan(value)
+    AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%' GROUP BY run_id, step
+"""
+
+BEST_CHECKPOINT_SQL = f"""
+WITH s AS ({_SERIES.format(metric='val_f1-score')}),
+m AS (
+  SELECT *, max(value) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
+            max(value) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_best,
+            max(value) OVER (PARTITION BY run_id) AS best
+  FROM s
+)
+SELECT run_id, CAST(step AS INTEGER) AS step, value, (prev IS NULL OR value > prev) AS is_best, running_best,
+       CAST(min(step) FILTER (WHERE value = best) OVER (PARTITION BY run_id) AS INTEGER) AS best_step
+FROM m
+"""
+
+EARLY_STOPPING_SQL = f"""
+WITH s AS ({_SERIES.format(metric='val_loss')}),
+m AS (
+  SELECT *, min(value) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM s
+),
+b AS (SELECT *, (prev IS NULL OR value < prev) AS improves FROM m),
+l AS (
+  SELECT *, max(CASE WHEN improves THEN step END) OVER (PARTITION BY run_id ORDER BY step
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_best
+  FROM b
+),
+stops AS (SELECT run_id, min(step) AS stop_step FROM l WHERE step - greatest(last_best, 10) >= 20 GROUP BY run_id),
+best AS (SELECT run_id, min(step) FILTER (WHERE value = mn) AS best_all FROM (SELECT *, min(value) OVER (PARTITION BY run_id) AS mn FROM s) GROUP BY run_id)
+SELECT best.run_id,
+       CAST(CASE WHEN stops.stop_step IS NULL THEN best.best_all
+            ELSE (SELECT last_best FROM l WHERE l.run_id = best.run_id AND l.step = stops.stop_step) END AS INTEGER) AS best_step,
+       CAST(stops.stop_step AS INTEGER) AS stop_step
+FROM best LEFT JOIN stops USING (run_id)
+"""
+
+CHAMPION_MODELS_SQL = """
+WITH m AS (
+  SELECT *, max(val_f1) OVER (PARTITION BY experiment ORDER BY created_at, version, run_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM model_versions
+), c AS (
+  SELECT *, (val_f1 IS NOT NULL AND (prev IS NULL OR val_f1 >= prev)) AS is_champion,
+         coalesce(global_test_threshold, val_threshold, test_threshold, threshold, 0.5) AS thr
+  FROM m
+)
+SELECT name, arg_max(version, (CAST(is_champion AS INTEGER), CASE WHEN is_champion THEN created_at END, version)) AS version,
+       arg_max(run_id, (CAST(is_champion AS INTEGER), CASE WHEN is_champion THEN created_at END, version)) AS run_id,
+       arg_max(is_champion, (CAST(is_champion AS INTEGER), CASE WHEN is_champion THEN created_at END, version)) AS is_champion,
+       arg_max(thr, (CAST(is_champion AS INTEGER), CASE WHEN is_champion THEN created_at END, version)) AS threshold
+FROM c GROUP BY name
+"""
+
+WEIGHTED_METRICS_SQL = """
+WITH clients AS (SELECT round, client_id, max(num_examples) AS n FROM client_metrics GROUP BY round, client_id),
+totals AS (SELECT round, sum(n) AS total FROM clients GROUP BY round)
+SELECT m.round, m.metric, sum(m.num_examples * m.value) / any_value(t.total) AS value,
+       count(DISTINCT m.client_id) AS clients
+FROM client_metrics m JOIN totals t USING (round) GROUP BY m.round, m.metric
+"""
