@@ -324,27 +324,31 @@ def score_density(
     """Gaussian kernel density per class on an even grid from the min to the max score.
 
     Bandwidth is ``factor * stddev_samp * n^(-1/5)``; classes with fewer than two
-    rows or no spread are left out.  The grid is a fixed number of points joined
-    by broadcast, and each task sums its rows' kernels before the shuffle.
+    rows or no spread are left out.  Each row generates the fixed grid itself from
+    the overall min and max, and rows are first grouped by distinct
+    (class, score) so a repeated score costs one kernel evaluation per grid point.
     """
-    spark = scores.sparkSession
     rng = scores.agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(max(points - 1, 1))
-    grid = spark.range(points).crossJoin(rng).select(
-        F.col("id").cast("int").alias("grid_idx"), (F.col("_lo") + F.col("id") * step).alias("x")
-    )
     bw = (
         scores.groupBy(label)
         .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(score).alias("_sd"))
         .where((F.col("_n") >= 2) & (F.col("_sd") > 0))
         .select(label, "_n", (F.lit(bandwidth_factor) * F.col("_sd") * F.pow(F.col("_n"), -0.2)).alias("_h"))
     )
-    rows = scores.select(label, score).join(F.broadcast(bw), on=label)
-    kernel = F.exp(-F.pow((F.col("x") - F.col(score)) / F.col("_h"), 2) / 2) / (
+    # Repeated scores share one kernel: weight each distinct (class, score) by its row count.
+    distinct = scores.groupBy(label, F.col(score).alias("_s")).agg(F.count(F.lit(1)).alias("_c"))
+    rows = distinct.join(F.broadcast(bw), on=label).crossJoin(F.broadcast(rng))
+    on_grid = rows.select(
+        label, "_s", "_c", "_n", "_h",
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_idx"),
+        "_lo", step.alias("_step"),
+    ).withColumn("x", F.col("_lo") + F.col("grid_idx") * F.col("_step"))
+    kernel = F.exp(-F.pow((F.col("x") - F.col("_s")) / F.col("_h"), 2) / 2) / (
         F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     )
-    dens = rows.crossJoin(F.broadcast(grid)).groupBy(label, "grid_idx", "x").agg(F.avg(kernel).alias("density"))
-    return dens.select(F.col(label).cast("int").alias("label"), "grid_idx", "x", "density")
+    dens = on_grid.groupBy(label, "grid_idx", "x").agg((F.sum(F.col("_c") * kernel) / F.first("_n")).alias("density"))
+    return dens.select(F.col(label).cast("int").alias("label"), F.col("grid_idx").cast("int"), "x", "density")
 
 
 def anomaly_rates(scores: DataFrame, key: str, flag: str = "is_anomaly") -> DataFrame:
