@@ -19,12 +19,17 @@ def type_by_name(df: DataFrame) -> DataFrame:
     Declared columns missing from the input appear as typed nulls; undeclared
     columns are kept after the declared ones.
     """
-    present = set(df.columns)
+    present = dict(df.dtypes)
     cols = []
     for name, dtype in DECLARED_COLUMNS:
         if name in present:
             c = F.col(f"`{name}`")
-            if dtype == "timestamp" and dict(df.dtypes)[name] == "string":
+            if present[name] == dtype:
+                # Pass a column of the right type through untouched: a cast-and-rename
+                # of every column multiplies the optimizer's constraint sets later.
+                cols.append(c)
+                continue
+            if dtype == "timestamp" and present[name] == "string":
                 c = F.to_timestamp(c)
             cols.append(c.cast(dtype).alias(name))
         else:
