@@ -139,7 +139,10 @@ def alert_state_function(count: int = ALERT_COUNT, window_seconds: int = WINDOW_
     State holds the stored anomaly times (at most ``count - 1``) and the event
     time up to which anomalies were processed.  Rows reach the function unsorted
     within a micro-batch; those at or below the watermark are processed in time
-    order, later ones are held in state until the watermark passes them.
+    order, later ones are held in state until the watermark passes them.  An
+    event-time timeout on the earliest held time calls the function again when
+    the watermark gets there, so held anomalies are not stranded when their
+    device falls silent.
     """
     window_us = int(window_seconds) * 1_000_000
 
@@ -159,6 +162,11 @@ def alert_state_function(count: int = ALERT_COUNT, window_seconds: int = WINDOW_
         hold = [t for t in pending if not (wm_us is None or t <= wm_us)]
         alerts, store = step_alerts(np.array(ready, dtype=np.int64), store, count, window_us)
         state.update((store, hold))
+        if hold:
+            # Wake this device once the watermark reaches its earliest held anomaly,
+            # even if the device sends nothing more.
+            wake_ms = min(hold) // 1000 - 1
+            state.setTimeoutTimestamp(max(wake_ms, wm + 1) if wm and wm > 0 else wake_ms)
         if alerts:
             yield pd.DataFrame(
                 {
@@ -190,6 +198,6 @@ def stream_alerts(
         f"{DEVICE} string, alert_time timestamp, anomaly_count int, window_seconds int",
         "store array<bigint>, pending array<bigint>",
         "append",
-        GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.EventTimeTimeout,
     )
 

@@ -293,3 +293,56 @@ def test_autoencoder_gradient_matches_finite_differences():
         numeric = (up - down) / (2 * eps)
         analytic = grads[name].sum(0).reshape(-1)[j]
         assert analytic == pytest.approx(numeric, rel=1e-4, abs=1e-7), name
+
+
+def test_stream_alerts_restart_neither_drops_nor_repeats(spark, tmp_path):
+    from cellguard.streaming.alerts import stream_alerts
+    from cellguard.streaming.ticks import run_to_table
+
+    rng = random.Random(4)
+    events = []
+    for dev in ("a", "b"):
+        t = 0
+        for _ in range(120):
+            t += rng.choice([2, 20, 70, 400])
+            events.append((dev, t))
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "imeisv string, report_time timestamp"
+    cut = sorted(t for _, t in events)[len(events) // 2]
+
+    def add(part, name):
+        rows = [(d, T0 + dt.timedelta(seconds=s)) for d, s in part]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/{name}")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        run_to_table(stream_alerts(stream), out, ckpt)
+        return sorted(
+            (r["imeisv"], int((r["alert_time"] - T0).total_seconds())) for r in spark.read.parquet(out).collect()
+        )
+
+    add([e for e in events if e[1] <= cut], "first")
+    run()
+    add([e for e in events if e[1] > cut], "second")
+    after_restart = run()
+    assert run() == after_restart  # a run with no new input adds nothing
+
+    last_watermark = max(t for _, t in events) - 30
+    want = sorted(
+        (d, t) for d in "ab" for t in _alerts_by_rule([s for x, s in events if x == d and s <= last_watermark])
+    )
+    assert after_restart == want
+
+
+def test_tick_messages_round_trip(spark, data_root):
+    from cellguard.plans.prepare import raw_telemetry
+    from cellguard.sources import messages
+
+    raw = raw_telemetry(spark, f"{data_root}/sf0.001")
+    encoded = messages.encode_ticks(raw).withColumn("msg_id", F.monotonically_increasing_id())
+    decoded = messages.decode_ticks(encoded)
+    cols = ["report_time", "imeisv", "cell", "attack", "ul_bitrate", "dl_retx", "bearer_0_apn"]
+    nan_to_null = [F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in raw.select(cols).dtypes]
+    want = raw.where(F.col("report_time").isNotNull()).select(nan_to_null)
+    got = decoded.select(cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
