@@ -346,3 +346,64 @@ def test_tick_messages_round_trip(spark, data_root):
     want = raw.where(F.col("report_time").isNotNull()).select(nan_to_null)
     got = decoded.select(cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_kernel_shap_is_exact_for_a_linear_function():
+    from cellguard.operators.explain import kernel_shap_one
+
+    rng = np.random.default_rng(3)
+    w = rng.normal(size=(3, 2))
+    x = rng.normal(size=(3, 2))
+    background = rng.normal(size=(5, 3, 2))
+
+    def f(batch):
+        return (batch * w[None]).sum(axis=(1, 2))[:, None]
+
+    phi, base = kernel_shap_one(x, background, f, 200, rng, max_cells=None)
+    assert base[0] == pytest.approx(f(background).mean())
+    np.testing.assert_allclose(phi[:, 0], (w * (x - background.mean(0))).reshape(-1), atol=1e-8)
+
+
+def test_kernel_shap_kept_cells_still_add_up():
+    from cellguard.operators.explain import kernel_shap_one
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(4, 3))
+    background = rng.normal(size=(6, 4, 3))
+
+    def f(batch):
+        return np.stack([(batch**2).mean(axis=(1, 2)), batch[:, 0, :].sum(1)], axis=1)
+
+    phi, base = kernel_shap_one(x, background, f, 300, rng, max_cells=5)
+    assert (np.abs(phi).sum(1) > 0).sum() <= 5
+    np.testing.assert_allclose(phi.sum(0), f(x[None])[0] - base, atol=1e-8)
+
+
+def test_explain_requests_parse_records_tensors_and_bad_input(spark):
+    from cellguard.sources.messages import decode_explain_requests
+    from cellguard.schema import INPUT_FEATURES
+
+    # made-up request payloads, including broken ones
+    rec = '{"request_id": "r1", "sequence": [{"ul_bitrate": 2.5}, {"dl_bitrate": 1.0, "ul_tx": 3}], "is_anomaly": true, "anomaly_score": 0.7}'
+    flat = [float(i) for i in range(6)]
+    tensor = '{"request_id": "r2", "data": %s, "shape": [3, 2]}' % flat
+    rows = [
+        (1, "c1", rec),
+        (2, "c2", tensor),
+        (3, "c3", '{"request_id": "r3", "sequence": []}'),
+        (4, "c4", '{"request_id": "r4", "sequ'),
+        (5, "c5", '{"data": [1, 2, 3], "shape": [2, 2]}'),
+    ]
+    df = spark.createDataFrame(rows, "msg_id long, request_id string, payload string")
+    got = {r["msg_id"]: r for r in decode_explain_requests(df).collect()}
+    first = [0.0] * len(INPUT_FEATURES)
+    first[INPUT_FEATURES.index("ul_bitrate")] = 2.5
+    second = [0.0] * len(INPUT_FEATURES)
+    second[INPUT_FEATURES.index("dl_bitrate")] = 1.0
+    second[INPUT_FEATURES.index("ul_tx")] = 3.0
+    assert [list(v) for v in got[1]["x"]] == [first, second]
+    assert (got[1]["request_id"], got[1]["is_anomaly"], got[1]["anomaly_score"], got[1]["error"]) == ("r1", True, 0.7, None)
+    assert [list(v) for v in got[2]["x"]] == [[0.0, 1.0], [2.0, 3.0], [4.0, 5.0]]
+    assert (got[3]["x"], got[3]["error"]) == (None, "empty sequence")
+    assert (got[4]["x"], got[4]["error"], got[4]["request_id"]) == (None, "bad json", "c4")
+    assert got[5]["x"] is None and got[5]["error"] is not None and got[5]["request_id"] == "c5"
