@@ -49,6 +49,22 @@ def quantile_bucket(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
     return joined.withColumn(BUCKET, bucket.cast("bigint")).drop("_bounds")
 
 
+def sampled_bucket(df: DataFrame, value: str, n: int, buckets: int = 64, sample: int = 10_000, seed: int = 42) -> Column:
+    """A bucket number monotone in ``value`` for any orderable type (strings included).
+
+    Boundaries are ``buckets - 1`` order statistics of a seeded sample of about
+    ``sample`` rows (``n`` is the row count of ``df``), as a range partitioner
+    draws them; only that bounded sample reaches the driver.
+    """
+    fraction = min(1.0, sample / max(n, 1))
+    drawn = sorted(r[0] for r in df.select(value).where(F.col(value).isNotNull()).sample(False, fraction, seed).collect())
+    if not drawn:
+        return F.lit(0).cast("bigint")
+    bounds = sorted({drawn[min(len(drawn) - 1, (i * len(drawn)) // buckets)] for i in range(1, buckets)})
+    literal = F.array(*[F.lit(b) for b in bounds])
+    return F.size(F.filter(literal, lambda b: b < F.col(value))).cast("bigint")
+
+
 def running_sums(
     df: DataFrame,
     order: Sequence[Column],

@@ -8,12 +8,13 @@ a third of all rows is still numbered by many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellguard.operators.ordering import dense_index, join_null_safe, time_bucket
+from cellguard.operators.ordering import dense_index, join_null_safe, sampled_bucket, time_bucket
 from cellguard.schema import CELL, DEVICE, LABEL, TIME
 
 HASH_BUCKET_BITS = 10
@@ -66,6 +67,32 @@ def stratified_split(
     return joined.select(*df.columns, label.alias(out))
 
 
+def key_positions(values: DataFrame, key: str, n: int) -> DataFrame:
+    """``key, _pos``: each distinct non-null value with its 0-based position in sorted order.
+
+    ``values`` holds the distinct values and ``n`` their count.  The ranking runs
+    in sampled range buckets, not in one task, since the set grows with the data.
+    """
+    return dense_index(values, [F.col(key)], bucket=sampled_bucket(values, key, n), out="_pos")
+
+
+def ranked_keys(df: DataFrame, key: str = CELL) -> tuple[DataFrame, int]:
+    """The distinct non-null ``key`` values of ``df`` with sorted positions, and their count."""
+    values = df.select(key).where(F.col(key).isNotNull()).distinct()
+    n = values.count()
+    return key_positions(values, key, n), n
+
+
+def client_keys(ranked: DataFrame, n: int, client_id: int, clients: int, key: str = CELL) -> DataFrame:
+    """The ``key`` values of one of ``clients`` clients: sorted positions ``p .. p + k - 1`` mod ``n``.
+
+    ``ranked`` and ``n`` come from :func:`ranked_keys`; ``k = ceil(n / clients)``,
+    so every value belongs to at least one client.
+    """
+    k = max(1, math.ceil(n / clients))
+    return ranked.where(F.pmod(F.col("_pos") - F.lit(client_id), F.lit(max(n, 1))) < F.lit(k)).select(key)
+
+
 def assign_clients(
     df: DataFrame,
     client_id: int,
@@ -90,8 +117,7 @@ def assign_clients(
         raise ValueError(f"client_id {client_id} out of range for {n} clients")
     if not 1 <= k <= n:
         raise ValueError(f"cells_per_client must be in 1..{n}")
-    # The distinct key values are a small dimension; ranking them in one task is cheap.
-    ranked = values.select(key, (F.row_number().over(Window.orderBy(key)) - 1).alias("_pos"))
+    ranked = key_positions(values, key, n)
     wanted = ranked.where(
         F.pmod(F.col("_pos") - F.lit(client_id), F.lit(n)) < F.lit(k)
     ).withColumn("_run", F.pmod(F.col("_pos") - F.lit(client_id), F.lit(n)))

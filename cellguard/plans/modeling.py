@@ -274,8 +274,8 @@ def federated_training(
     rows = cleaned_telemetry(spark, data_dir)
     rows = clean.known_devices(rows, table(spark, data_dir, "devices"))
     rows = cut_lineage(split.stratified_split(rows, seed=seed))
-    cells = [r[0] for r in rows.select(CELL).distinct().orderBy(CELL).collect()]
-    k = max(1, math.ceil(len(cells) / n_clients))
+    ranked_cells, n_cells = split.ranked_keys(rows)
+    ranked_cells = cut_lineage(ranked_cells)
     train_rows = clean.benign_only(rows.where(F.col("split") == "train"))
     scaler = agg.fit_scaler_wide(agg.aggregate_by_time(train_rows))
     path = new_output_path(spark, "scalers")
@@ -283,8 +283,8 @@ def federated_training(
     stored = agg.scaler_to_wide(spark.read.parquet(path))
 
     def client_seqs(p: int, which: str) -> DataFrame:
-        mine = [cells[(p + i) % len(cells)] for i in range(k)]
-        r = rows.where(F.col(CELL).isin(mine) & (F.col("split") == which))
+        mine = split.client_keys(ranked_cells, n_cells, p, n_clients)
+        r = rows.where(F.col("split") == which).join(mine, on=CELL, how="left_semi")
         if which == "train":
             r = clean.benign_only(r)
         return cut_sequences(network_time_index(agg.apply_scaler(agg.aggregate_by_time(r), stored)), cfg.seq_len)
@@ -293,7 +293,7 @@ def federated_training(
         network_time_index(agg.apply_scaler(agg.aggregate_by_time(rows.where(F.col("split") == "val")), stored)),
         cfg.seq_len,
     )
-    clients = list(range(min(n_clients, len(cells))))
+    clients = list(range(min(n_clients, n_cells)))
     train_sets = {p: cut_lineage(client_seqs(p, "train")) for p in clients}
     weights_n = {p: client_seqs(p, "val").count() for p in clients}
     global_w = ae.init_weights(seed=seed)
@@ -329,14 +329,14 @@ def evaluate_clients(
     rows = cleaned_telemetry(spark, data_dir)
     rows = clean.known_devices(rows, table(spark, data_dir, "devices"))
     rows = cut_lineage(split.stratified_split(rows, seed=seed))
-    cells = [r[0] for r in rows.select(CELL).distinct().orderBy(CELL).collect()]
-    k = max(1, math.ceil(len(cells) / n_clients))
+    ranked_cells, n_cells = split.ranked_keys(rows)
+    ranked_cells = cut_lineage(ranked_cells)
     train_rows = clean.benign_only(rows.where(F.col("split") == "train"))
     scaler = agg.fit_scaler_wide(agg.aggregate_by_time(train_rows))
     per_client = None
-    for p in range(min(n_clients, len(cells))):
-        mine = [cells[(p + i) % len(cells)] for i in range(k)]
-        r = rows.where(F.col(CELL).isin(mine) & (F.col("split") == "test"))
+    for p in range(min(n_clients, n_cells)):
+        mine = split.client_keys(ranked_cells, n_cells, p, n_clients)
+        r = rows.where(F.col("split") == "test").join(mine, on=CELL, how="left_semi")
         seqs = cut_sequences(network_time_index(agg.apply_scaler(agg.aggregate_by_time(r), scaler)), MODEL_SEQ_LEN)
         scored = score(seqs, weights, MODEL_SEQ_LEN).select("score", "label")
         ev = metrics.evaluate_scores(scored).select(F.lit(p).alias("client_id"), "*")

@@ -407,3 +407,16 @@ def test_explain_requests_parse_records_tensors_and_bad_input(spark):
     assert (got[3]["x"], got[3]["error"]) == (None, "empty sequence")
     assert (got[4]["x"], got[4]["error"], got[4]["request_id"]) == (None, "bad json", "c4")
     assert got[5]["x"] is None and got[5]["error"] is not None and got[5]["request_id"] == "c5"
+
+
+def test_ranked_keys_match_sorted_order(spark):
+    rng = random.Random(12)
+    names = {"".join(rng.choice("0123456789ab") for _ in range(rng.randint(1, 6))) for _ in range(700)}
+    rows = [(c,) for c in names for _ in range(rng.randint(1, 3))] + [(None,)]
+    df = spark.createDataFrame(rows, "cell string")
+    ranked, n = split.ranked_keys(df)
+    assert n == len(names)
+    assert {r["cell"]: r["_pos"] for r in ranked.collect()} == {c: i for i, c in enumerate(sorted(names))}
+    mine = {r["cell"] for r in split.client_keys(ranked, n, 2, 3).collect()}
+    k = math.ceil(n / 3)
+    assert mine == {sorted(names)[(2 + i) % n] for i in range(k)}
