@@ -40,12 +40,6 @@ def sequence_cells(attr: DataFrame) -> DataFrame:
     return attr.select("report_id", "cell", feature.alias("feature"), step.alias("step"), "weight")
 
 
-def grid(spark, features: Sequence[str] = INPUT_FEATURES, steps: int = DEFAULT_STEPS) -> DataFrame:
-    """The ``steps x features`` cell grid as a small table (joined by broadcast)."""
-    cells = [(s, i, f) for s in range(steps) for i, f in enumerate(features)]
-    return spark.createDataFrame(cells, "step int, feature_idx int, feature string")
-
-
 def densify_attributions(
     attr: DataFrame,
     keys: Sequence[str] = ("report_id",),
@@ -54,24 +48,29 @@ def densify_attributions(
 ) -> DataFrame:
     """Spread each report's sparse weights over the full grid, zeros elsewhere.
 
-    The grid has a fixed size (``steps * features`` rows), so the report keys are
-    crossed with it by broadcast and the sparse cells joined on
-    ``(keys, step, feature)``; cells naming an unknown feature or step fall away.
+    One shuffle: each report's cells (at most ``steps * features`` distinct ones)
+    are gathered by report, and the fixed grid is generated from them in place;
+    cells naming an unknown feature or step fall away.
     """
-    g = grid(attr.sparkSession, features, steps)
+    width = len(features)
     feature, step = parse_cell("cell")
-    sparse = attr.select(*keys, feature.alias("feature"), step.alias("step"), "weight", "value")
-    sparse = sparse.groupBy(*keys, "feature", "step").agg(F.first("weight").alias("weight"), F.first("value").alias("value"))
-    reports = attr.select(*keys).distinct()
-    dense = reports.crossJoin(F.broadcast(g))
-    joined = dense.join(sparse, on=[*keys, "step", "feature"], how="left")
-    return joined.select(
+    names = F.array(*[F.lit(f) for f in features])
+    fidx = F.array_position(names, feature).cast("int") - 1
+    pos = F.when((fidx >= 0) & (step >= 0) & (step < steps), step * width + fidx)
+    entry = F.struct(pos.alias("p"), F.col("weight").alias("w"), F.col("value").alias("v"))
+    per_report = attr.groupBy(*keys).agg(F.collect_list(entry).alias("_cells"))
+    cells = F.transform(
+        F.sequence(F.lit(0), F.lit(steps * width - 1)),
+        lambda i: F.get(F.filter("_cells", lambda e: e["p"] == i), 0),
+    )
+    exploded = per_report.select(*keys, F.posexplode(cells).alias("_i", "_c"))
+    return exploded.select(
         *keys,
-        "step",
-        "feature",
-        F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"),
-        F.col("value"),
-        "feature_idx",
+        (F.col("_i") / width).cast("int").alias("step"),
+        F.element_at(names, (F.col("_i") % width + 1).cast("int")).alias("feature"),
+        F.coalesce(F.col("_c.w"), F.lit(0.0)).alias("weight"),
+        F.col("_c.v").alias("value"),
+        (F.col("_i") % width).cast("int").alias("feature_idx"),
     )
 
 
@@ -113,15 +112,29 @@ def attribution_path(attr: DataFrame) -> DataFrame:
 def feature_importance(
     attr: DataFrame, keys: Sequence[str] = ("report_id",), features: Sequence[str] = INPUT_FEATURES
 ) -> DataFrame:
-    """Per report and feature, the share of absolute weight (0 when the report's total is 0)."""
+    """Per report and feature, the share of absolute weight (0 when the report's total is 0).
+
+    One aggregation per report with a conditional sum per feature, then one row
+    per feature generated in place.
+    """
     feature, _ = parse_cell("cell")
-    per = attr.select(*keys, feature.alias("feature"), F.abs("weight").alias("_a"))
-    per = per.groupBy(*keys, "feature").agg(F.sum("_a").alias("_s"))
-    g = attr.sparkSession.createDataFrame([(i, f) for i, f in enumerate(features)], "feature_idx int, feature string")
-    dense = attr.select(*keys).distinct().crossJoin(F.broadcast(g)).join(per, on=[*keys, "feature"], how="left")
-    total = F.sum(F.coalesce(F.col("_s"), F.lit(0.0))).over(Window.partitionBy(*keys))
-    share = F.coalesce(F.try_divide(F.coalesce(F.col("_s"), F.lit(0.0)), total), F.lit(0.0))
-    return dense.select(*keys, "feature", "feature_idx", share.alias("importance"))
+    sums = [
+        F.coalesce(F.sum(F.when(feature == F.lit(f), F.abs("weight"))), F.lit(0.0)).alias(f"_s{i}")
+        for i, f in enumerate(features)
+    ]
+    per = attr.groupBy(*keys).agg(*sums)
+    total = sum((F.col(f"_s{i}") for i in range(len(features))), F.lit(0.0))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("feature"),
+                F.lit(i).alias("feature_idx"),
+                F.coalesce(F.try_divide(F.col(f"_s{i}"), total), F.lit(0.0)).alias("importance"),
+            )
+            for i, f in enumerate(features)
+        ]
+    )
+    return per.select(*keys, F.inline(rows))
 
 
 def top_features(attr: DataFrame, k: int = 3, features: Sequence[str] = INPUT_FEATURES) -> DataFrame:
