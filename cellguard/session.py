@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +71,7 @@ def new_output_path(spark: SparkSession, kind: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,13 +82,14 @@ def ship_package(spark: SparkSession) -> None:
     it is distributed with ``addPyFile``, as ``--py-files`` would.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    import shutil
-    import tempfile
-
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    base = os.path.join(tempfile.mkdtemp(prefix="cellguard-py-"), "cellguard")
-    archive = shutil.make_archive(base, "zip", root_dir=root, base_dir="cellguard")
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    with _SHIP_LOCK:  # jobs started from several threads ship the package once
+        if app in _SHIPPED:
+            return
+        import shutil
+        import tempfile
+
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        base = os.path.join(tempfile.mkdtemp(prefix="cellguard-py-"), "cellguard")
+        archive = shutil.make_archive(base, "zip", root_dir=root, base_dir="cellguard")
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(app)
