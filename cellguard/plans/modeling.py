@@ -9,6 +9,7 @@ validation and test sequences keep their labels.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 from datetime import datetime, timezone
 
@@ -215,7 +216,7 @@ def train_and_evaluate(
     result, seqs = _train_job(spark, data_dir, cfg)
     val = evaluate_weights(seqs["val"], result.weights, cfg)
     thr = val.get("threshold")
-    test = score(seqs["test"], result.weights, cfg.seq_len, cfg.loss).select("score", "label")
+    test = cut_lineage(score(seqs["test"], result.weights, cfg.seq_len, cfg.loss).select("score", "label"))
     test_eval = metrics.evaluate_scores(test, thr)
     run_id = uuid.uuid4().hex
     registry = registry_dir or new_output_path(spark, "registry")
@@ -289,9 +290,11 @@ def federated_training(
             r = clean.benign_only(r)
         return cut_sequences(network_time_index(agg.apply_scaler(agg.aggregate_by_time(r), stored)), cfg.seq_len)
 
-    val_all = cut_sequences(
-        network_time_index(agg.apply_scaler(agg.aggregate_by_time(rows.where(F.col("split") == "val")), stored)),
-        cfg.seq_len,
+    val_all = cut_lineage(
+        cut_sequences(
+            network_time_index(agg.apply_scaler(agg.aggregate_by_time(rows.where(F.col("split") == "val")), stored)),
+            cfg.seq_len,
+        )
     )
     clients = list(range(min(n_clients, n_cells)))
     train_sets = {p: cut_lineage(client_seqs(p, "train")) for p in clients}
@@ -299,12 +302,19 @@ def federated_training(
     global_w = ae.init_weights(seed=seed)
     history, best = [], (-math.inf, None, -1)
     for rnd in range(1, rounds + 1):
-        updates = []
-        for p in clients:
-            res = train(train_sets[p], None, cfg, init={k2: v.copy() for k2, v in global_w.items()})
+        start_w = global_w
+
+        def local(p: int) -> list[tuple]:
+            res = train(train_sets[p], None, cfg, init={k2: v.copy() for k2, v in start_w.items()})
             n_ex = max(weights_n[p], 1)
-            for name, arr in res.weights.items():
-                updates.append((rnd, p, n_ex, name, [int(s) for s in np.shape(arr)], [float(x) for x in np.ravel(arr)]))
+            return [
+                (rnd, p, n_ex, name, [int(s) for s in np.shape(arr)], [float(x) for x in np.ravel(arr)])
+                for name, arr in res.weights.items()
+            ]
+
+        # the clients of a round train at the same time, as concurrent Spark jobs
+        with ThreadPoolExecutor(max_workers=len(clients)) as pool:
+            updates = [u for part in pool.map(local, clients) for u in part]
         upd = spark.createDataFrame(
             updates, "round int, client_id int, num_examples long, tensor string, shape array<int>, values array<double>"
         )
@@ -338,7 +348,8 @@ def evaluate_clients(
         mine = split.client_keys(ranked_cells, n_cells, p, n_clients)
         r = rows.where(F.col("split") == "test").join(mine, on=CELL, how="left_semi")
         seqs = cut_sequences(network_time_index(agg.apply_scaler(agg.aggregate_by_time(r), scaler)), MODEL_SEQ_LEN)
-        scored = score(seqs, weights, MODEL_SEQ_LEN).select("score", "label")
+        # every metric reads the scores: run the model once per client and store the result
+        scored = cut_lineage(score(seqs, weights, MODEL_SEQ_LEN).select("score", "label"))
         ev = metrics.evaluate_scores(scored).select(F.lit(p).alias("client_id"), "*")
         per_client = ev if per_client is None else per_client.unionByName(ev)
     long = per_client.select(
@@ -349,5 +360,6 @@ def evaluate_clients(
             F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("auc", "precision", "recall", "f1")])
         ).alias("_m"),
     ).select("round", "client_id", "num_examples", "_m.metric", "_m.value").where(F.col("value").isNotNull())
+    long = cut_lineage(long)
     merged = runs.weighted_metrics(long).select(F.lit(None).cast("int").alias("client_id"), "metric", "value")
     return long.select("client_id", "metric", "value").unionByName(merged)
