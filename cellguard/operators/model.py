@@ -58,8 +58,14 @@ def reconstruct(
     out: str = "x_hat",
     chunk: int = 512,
 ) -> DataFrame:
-    """Add the model's reconstruction ``x_hat`` (same shape as ``x``) to every sequence."""
-    staged = seqs.withColumn("_flat", F.flatten(x_col))
+    """Add the model's reconstruction ``x_hat`` (same shape as ``x``) to every sequence.
+
+    Only flat arrays cross into Python: the nested ``x`` is flattened before the
+    Arrow batches are built and both matrices are rebuilt from flat arrays in the
+    JVM afterwards, which keeps the conversion to and from pandas cheap.
+    """
+    columns = seqs.columns
+    staged = seqs.withColumn("_flat", F.flatten(x_col)).drop(x_col)
     schema = T.StructType(staged.schema.fields + [T.StructField("_rec", T.ArrayType(T.DoubleType()))])
     ship_package(seqs.sparkSession)
 
@@ -75,8 +81,12 @@ def reconstruct(
             yield pdf
 
     done = staged.mapInPandas(run, schema)
-    rows = F.transform(F.sequence(F.lit(0), F.lit(seq_len - 1)), lambda i: F.slice("_rec", i * n_features + 1, n_features))
-    return done.withColumn(out, rows).drop("_flat", "_rec")
+
+    def matrix(flat: str):
+        return F.transform(F.sequence(F.lit(0), F.lit(seq_len - 1)), lambda i: F.slice(flat, i * n_features + 1, n_features))
+
+    rebuilt = done.withColumn(x_col, matrix("_flat")).withColumn(out, matrix("_rec"))
+    return rebuilt.select(*[F.col(f"`{c}`") for c in columns], out)
 
 
 def score(

@@ -420,3 +420,22 @@ def test_ranked_keys_match_sorted_order(spark):
     mine = {r["cell"] for r in split.client_keys(ranked, n, 2, 3).collect()}
     k = math.ceil(n / 3)
     assert mine == {sorted(names)[(2 + i) % n] for i in range(k)}
+
+
+def test_reconstruct_matches_numpy_forward_and_keeps_columns(spark):
+    from cellguard.functions import autoencoder as ae
+    from cellguard.operators.model import reconstruct
+
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(5, 12, 8))
+    w = ae.init_weights(seed=3)
+    rows = [(i, f"dev-{i}", x[i].tolist()) for i in range(5)]
+    df = spark.createDataFrame(rows, "window_id long, imeisv string, x array<array<double>>")
+    out = reconstruct(df, w, 12)
+    assert out.columns == ["window_id", "imeisv", "x", "x_hat"]
+    want = ae.forward(w, x)
+    for r in out.collect():
+        i = r["window_id"]
+        assert r["imeisv"] == f"dev-{i}"
+        np.testing.assert_allclose(np.array(r["x"]), x[i])
+        np.testing.assert_allclose(np.array(r["x_hat"]), want[i], rtol=1e-12, atol=1e-12)
