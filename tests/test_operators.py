@@ -439,3 +439,55 @@ def test_reconstruct_matches_numpy_forward_and_keeps_columns(spark):
         assert r["imeisv"] == f"dev-{i}"
         np.testing.assert_allclose(np.array(r["x"]), x[i])
         np.testing.assert_allclose(np.array(r["x_hat"]), want[i], rtol=1e-12, atol=1e-12)
+
+
+def test_pseudonyms_are_stable_salted_and_keep_nulls(spark):
+    from cellguard.operators.clean import pseudonymize_devices
+
+    rows = [("3500000000000001",), ("3500000000000002",), ("3500000000000001",), (None,)]
+    df = spark.createDataFrame(rows, "imeisv string")
+
+    def names(salt):
+        return [r["pseudonym"] for r in pseudonymize_devices(df, salt).collect()]
+
+    a, again, other = names("s1"), names("s1"), names("s2")
+    assert a == again
+    assert a[0] == a[2] and a[0] != a[1] and a[3] is None
+    assert a[0] != other[0] and "3500000000000001" not in a[0]
+
+
+def test_sample_rows_size_and_repeatability(spark):
+    df = spark.createDataFrame([(i, i % 7) for i in range(500)], "id int, v int")
+    first = sorted(r["id"] for r in split.sample_rows(df, 40, seed=3).collect())
+    assert len(first) == 40 and len(set(first)) == 40
+    assert first == sorted(r["id"] for r in split.sample_rows(df, 40, seed=3).collect())
+    assert split.sample_rows(df, 10_000, seed=3).count() == 500
+
+
+def test_balanced_head_keeps_attacks_and_earliest_benign(spark):
+    rng = random.Random(30)
+    rows = [(T0 + dt.timedelta(seconds=rng.randint(0, 5000)), 1 if rng.random() < 0.2 else 0) for _ in range(300)]
+    df = spark.createDataFrame(rows, "report_time timestamp, attack int")
+    got = split.balanced_head(df).collect()
+    attacks = [t for t, y in rows if y == 1]
+    benign = sorted(t for t, y in rows if y == 0)[: len(attacks)]
+    assert sorted(r["report_time"] for r in got if r["attack"] == 1) == sorted(attacks)
+    assert sorted(r["report_time"] for r in got if r["attack"] == 0) == benign
+
+
+def test_tick_decoding_quarantines_bad_messages_and_counts_repeats_once(spark):
+    from cellguard.sources import messages
+
+    # made-up tick payloads: a good one, the same one re-delivered, a truncated one, unequal lists
+    good = '{"report_time": ["2026-02-02T00:00:01.000+00:00", "2026-02-02T00:00:01.000+00:00"], "imeisv": ["a", "b"], "ul_bitrate": [1.5, null]}'
+    rows = [
+        (10, good),
+        (11, good),
+        (12, '{"report_time": ["2026-02-02T00:00:02.000+00:00"], "imeisv": ["a"'),
+        (13, '{"report_time": ["2026-02-02T00:00:03.000+00:00"], "imeisv": ["a", "b"]}'),
+    ]
+    df = spark.createDataFrame(rows, "msg_id long, payload string")
+    decoded = messages.decode_ticks(df).collect()
+    assert sorted((r["msg_id"], r["imeisv"], r["ul_bitrate"]) for r in decoded) == [(10, "a", 1.5), (10, "b", None)]
+    assert all(r["report_time"] == T0 + dt.timedelta(seconds=1) for r in decoded)
+    assert sorted(r["msg_id"] for r in messages.quarantined_ticks(df).collect()) == [12, 13]
