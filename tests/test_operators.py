@@ -491,3 +491,31 @@ def test_tick_decoding_quarantines_bad_messages_and_counts_repeats_once(spark):
     assert sorted((r["msg_id"], r["imeisv"], r["ul_bitrate"]) for r in decoded) == [(10, "a", 1.5), (10, "b", None)]
     assert all(r["report_time"] == T0 + dt.timedelta(seconds=1) for r in decoded)
     assert sorted(r["msg_id"] for r in messages.quarantined_ticks(df).collect()) == [12, 13]
+
+
+def test_streamed_detection_totals_survive_a_restart(spark, tmp_path):
+    from cellguard.streaming.stats import detection_totals
+    from cellguard.streaming.ticks import latest_rows, run_to_table
+
+    rng = random.Random(44)
+    rows = [(rng.choice([0, 1, None]), rng.random() < 0.4) for _ in range(400)]  # null labels count as benign
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "label int, predicted boolean"
+    spark.createDataFrame(rows[:250], schema).coalesce(1).write.parquet(f"{src}/first")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        run_to_table(detection_totals(stream), out, ckpt, mode="complete")
+        return latest_rows(spark, out, []).first().asDict()
+
+    run()
+    spark.createDataFrame(rows[250:], schema).coalesce(1).write.parquet(f"{src}/second")
+    got = run()
+    y = [0 if lab is None else lab for lab, _ in rows]
+    p = [pred for _, pred in rows]
+    tp = sum(1 for a, b in zip(y, p) if a == 1 and b)
+    tn = sum(1 for a, b in zip(y, p) if a == 0 and not b)
+    fp = sum(1 for a, b in zip(y, p) if a == 0 and b)
+    fn = sum(1 for a, b in zip(y, p) if a == 1 and not b)
+    assert (got["total"], got["tp"], got["tn"], got["fp"], got["fn"]) == (400, tp, tn, fp, fn)
+    assert got["tpr"] == pytest.approx(tp / (tp + fn)) and got["fpr"] == pytest.approx(fp / (fp + tn))
