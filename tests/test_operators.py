@@ -519,3 +519,39 @@ def test_streamed_detection_totals_survive_a_restart(spark, tmp_path):
     fn = sum(1 for a, b in zip(y, p) if a == 1 and not b)
     assert (got["total"], got["tp"], got["tn"], got["fp"], got["fn"]) == (400, tp, tn, fp, fn)
     assert got["tpr"] == pytest.approx(tp / (tp + fn)) and got["fpr"] == pytest.approx(fp / (fp + tn))
+
+
+def test_error_columns_match_numpy(spark):
+    from cellguard.functions import errors
+
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(3, 4, 2))
+    xh = rng.normal(size=(3, 4, 2))
+    x[2] = 1.5  # a constant matrix has heat level 0 everywhere
+    rows = [(i, x[i].tolist(), xh[i].tolist()) for i in range(3)]
+    rows.append((3, x[0].tolist(), xh[0][:3].tolist()))  # shapes differ
+    df = spark.createDataFrame(rows, "id int, x array<array<double>>, x_hat array<array<double>>")
+    out = df.select(
+        "id",
+        errors.reconstruction_error("x", "x_hat", "l1").alias("l1"),
+        errors.reconstruction_error("x", "x_hat", "mse").alias("mse"),
+        errors.timestep_error("x", "x_hat").alias("per_step"),
+        errors.peak_step(errors.timestep_error("x", "x_hat")).alias("peak"),
+        errors.feature_error("x", "x_hat", 2).alias("per_feature"),
+        errors.residual_matrix("x", "x_hat").alias("residual"),
+        errors.heat_levels("x").alias("heat"),
+    ).collect()
+    got = {r["id"]: r for r in out}
+    for i in range(3):
+        d = x[i] - xh[i]
+        r = got[i]
+        assert r["l1"] == pytest.approx(np.abs(d).mean())
+        assert r["mse"] == pytest.approx((d**2).mean())
+        np.testing.assert_allclose(r["per_step"], (d**2).mean(1))
+        assert r["peak"] == int(np.argmax((d**2).mean(1)))
+        np.testing.assert_allclose(r["per_feature"], (d**2).mean(0))
+        np.testing.assert_allclose(np.array(r["residual"]), d)
+        lo, hi = x[i].min(), x[i].max()
+        want = np.zeros_like(x[i], dtype=int) if hi == lo else np.floor((x[i] - lo) / (hi - lo) * 4).astype(int)
+        assert np.array(r["heat"]).tolist() == want.tolist()
+    assert got[3]["residual"] is None
