@@ -555,3 +555,19 @@ def test_error_columns_match_numpy(spark):
         want = np.zeros_like(x[i], dtype=int) if hi == lo else np.floor((x[i] - lo) / (hi - lo) * 4).astype(int)
         assert np.array(r["heat"]).tolist() == want.tolist()
     assert got[3]["residual"] is None
+
+
+def test_perturbation_importance_shares_of_a_zero_reconstruction(spark):
+    from cellguard.operators.explain import perturbation_importance
+
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(4, 12, 8))
+    x[3] = 0.0  # no error at all: every share is 0
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(4)], "msg_id long, x array<array<double>>")
+    out = {r["msg_id"]: r for r in perturbation_importance(df, None, 12).collect()}
+    for i in range(3):
+        squares = (x[i] ** 2).sum(0)
+        np.testing.assert_allclose(out[i]["importance"], squares / squares.sum(), rtol=1e-9)
+        assert out[i]["base_error"] == pytest.approx((x[i] ** 2).mean())
+        np.testing.assert_allclose(np.array(out[i]["x"]), x[i])
+    assert out[3]["importance"] == [0.0] * 8
