@@ -7,7 +7,7 @@ number of documents and never gather the table on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellguard.operators.ordering import dense_index, time_bucket
@@ -106,11 +106,20 @@ def explanation_reports(attributions: DataFrame) -> DataFrame:
     and weights at four decimals; LIME weights carry a sign.  Output:
     ``report_id, instance, method, created_at, format, content``.
     """
-    w = Window.partitionBy("report_id").orderBy(F.abs("weight").desc(), F.col("cell"))
-    ranked = attributions.withColumn("_pos", F.row_number().over(w))
     signed = F.col("method") == "lime"
-    cells = ranked.groupBy("report_id", "instance", "method", "created_at", "base_value").agg(
-        F.sort_array(F.collect_list(F.struct("_pos", "cell", "value", "weight"))).alias("_cells")
+    cells = attributions.groupBy("report_id", "instance", "method", "created_at", "base_value").agg(
+        # a copied row collapses into its original rather than repeating a cell
+        F.collect_set(F.struct("cell", "value", "weight")).alias("_unique")
+    ).select(
+        "report_id", "instance", "method", "created_at", "base_value",
+        F.array_sort(
+            "_unique",
+            lambda a, b: F.when(F.abs(a["weight"]) > F.abs(b["weight"]), -1)
+            .when(F.abs(a["weight"]) < F.abs(b["weight"]), 1)
+            .when(a["cell"] < b["cell"], -1)
+            .when(a["cell"] > b["cell"], 1)
+            .otherwise(0),
+        ).alias("_cells"),
     )
 
     def fmt_rows(template: str, sep: str) -> Column:

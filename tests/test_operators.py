@@ -571,3 +571,29 @@ def test_perturbation_importance_shares_of_a_zero_reconstruction(spark):
         assert out[i]["base_error"] == pytest.approx((x[i] ** 2).mean())
         np.testing.assert_allclose(np.array(out[i]["x"]), x[i])
     assert out[3]["importance"] == [0.0] * 8
+
+
+def test_explanation_reports_order_cells_and_collapse_copies(spark):
+    import json
+
+    from cellguard.sources.exports import explanation_reports
+
+    # made-up stored explanation; the ul_tx_3 row appears twice as an exact copy
+    at = T0
+    rows = [
+        (7, 70, "lime", at, "ul_tx_3", 2.0, -0.5, 0.1),
+        (7, 70, "lime", at, "ul_tx_3", 2.0, -0.5, 0.1),
+        (7, 70, "lime", at, "dl_bitrate_0", 1.23456, 0.25, 0.1),
+        (7, 70, "lime", at, "ul_mcs_11", 3.0, 0.5, 0.1),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "report_id long, instance long, method string, created_at timestamp, cell string, value double, weight double, base_value double",
+    )
+    got = {r["format"]: r["content"] for r in explanation_reports(df).collect()}
+    assert set(got) == {"csv", "json", "text", "markdown", "html"}
+    lines = got["csv"].splitlines()
+    assert lines[0] == "cell,value,weight"
+    assert [ln.split(",")[0] for ln in lines[1:]] == ["ul_mcs_11", "ul_tx_3", "dl_bitrate_0"]
+    assert lines[3].split(",")[1] == "1.2346"
+    assert json.loads(got["json"])["weights"] == {"ul_mcs_11": 0.5, "ul_tx_3": -0.5, "dl_bitrate_0": 0.25}
