@@ -134,9 +134,9 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     marked = stored(messages.join(answers, ["sender", "owner"]).mapInArrow(_marked, f"doc_id {id_type}, digest binary, suspect boolean"), "marked-texts")
 
     suspects = marked.where("suspect").select("doc_id", "digest")
-    texts = docs.select("doc_id", "text").join(
-        suspects.select(F.col("doc_id").alias("suspect_id")), F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi"
-    )
+    # The suspects grow with the corpus, so they are never broadcast.
+    ids = suspects.select(F.col("doc_id").alias("suspect_id")).hint("merge")
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi")
     groups = (
         texts.select("doc_id", normalised(F.col("text")).alias("text"))
         .groupBy("text")
