@@ -9,6 +9,7 @@ checkpoint every STRIDE tokens, so blocks can be decoded apart and from within.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -25,8 +26,9 @@ from cellguard.session import new_output_path, ship_package, table
 LONGEST = 20
 #: Tokens between checkpoints, and tokens after which a block is closed.
 STRIDE, BLOCK = 64, 1 << 17
-#: Most text chunks whose ids a worker remembers, some 200 bytes each, and most that it encodes at once.
-REMEMBERED, AT_ONCE = 600_000, 4_000
+#: Most text chunks, and most words, whose ids a worker remembers, some 200 bytes each.
+REMEMBERED = 600_000
+LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?*#$%&|]*)")
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -101,34 +103,48 @@ class ChunkIds(dict):
     """Token ids, as bytes, of the chunks of text between spaces and line feeds.
 
     The tokenizer never joins characters over white space, so a text's ids are
-    those of its chunks, one after the other.
+    those of its chunks, one after the other.  A Latin word with punctuation after
+    it is further cut in two, and its word is shared by all its spellings in
+    capitals, if the tokenizer reads words in lower case.
     """
 
     def __init__(self, tokenizer: str, width: int):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), f"<u{width}"
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Encode the chunks that are new, many at a time."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = sorted(set().union(*texts).difference(self))
-        for first in range(0, len(new), AT_ONCE):
-            chunks = new[first : first + AT_ONCE]
-            coded = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
-            ids = np.array(coded.ids, dtype=self.kind)
-            begins = np.array([b for b, _ in coded.offsets], dtype=np.int64)
-            bounds = np.cumsum([0, *(len(c) + 1 for c in chunks)])
-            cuts = np.searchsorted(begins, bounds) * ids.itemsize
-            raw = ids.tobytes()
-            self.update(zip(chunks, (raw[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))))
+        self.tokenizer, self.kind, self.words = Tokenizer.from_str(tokenizer), f"<u{width}", {"": b""}
+        samples = ("ThE", "zebras,*", "ÉTÉ!!", "größe", "x|")
+        self.cuts = all(self.word_by_word(x) == self.whole(x) for x in samples)
+
+    def whole(self, chunk: str) -> bytes:
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype=self.kind).tobytes()
+
+    def word(self, part: str) -> bytes:
+        ids = self.words.get(part)
+        if ids is None:
+            if part.isalpha():  # already as the tokenizer normalises it
+                pieces = [part] if part.isascii() else [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+                ids = b"".join(t.id.to_bytes(int(self.kind[2]), "little") for x in pieces for t in self.tokenizer.model.tokenize(x))
+            else:
+                ids = self.whole(part)
+            self.words[part] = ids
+        return ids
+
+    def word_by_word(self, chunk: str) -> bytes | None:
+        found = LATIN_WORD.fullmatch(chunk.lower())
+        return self.word(found[1]) + self.word(found[2]) if found else None
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.word_by_word(chunk) if self.cuts else None
+        self[chunk] = ids = self.whole(chunk) if ids is None else ids
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        chunks = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.learn(chunks)
-        return [b"".join(map(self.__getitem__, x)) for x in chunks]
+        for known in (self, self.words):
+            if len(known) > REMEMBERED:
+                known.clear()
+        self.words[""] = b""
+        return [b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
 #: The chunks of the run that this worker last encoded for.
