@@ -30,8 +30,8 @@ PLACES, TREES = 64, 8
 SMALL = 256
 #: Levels that large nodes branch at a time.  What is still large after the last is
 #: a dense group of near copies.  It is compared in parts of up to 2 * SMALL sets,
-#: dealt out anew in each node, which some SHARED common members hold together.
-LEVELS, SHARED = (1, 1, 2, 4, 8), 16
+#: dealt out DEALS times in each node, which some SHARED common members hold together.
+LEVELS, SHARED, DEALS = (1, 1, 2, 4), 16, 3
 
 _FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 _SHIFTS = mix(_FACTORS)
@@ -221,7 +221,8 @@ def similar_pairs(sets: DataFrame, similarity: float) -> DataFrame:
         parts = F.ceil(F.col("size") / (2 * SMALL)).cast("long")
         dealt = F.pmod(F.xxhash64("member", "node"), F.lit(1 << 40))
         shared = dealt < F.lit(float(SHARED << 40)) / F.col("size")
-        part = F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node", "member"), parts)))
+        own = F.array(*[F.pmod(F.xxhash64("node", "member", F.lit(i)), parts) + i * parts for i in range(DEALS)])
+        part = F.when(shared, F.sequence(F.lit(0).cast("long"), DEALS * parts - 1)).otherwise(own)
         dense = large.where(F.col("size") > SMALL).select("node", "member", "signature", F.explode(part).alias("part"))
         small.append(dense.select(F.xxhash64("node", "part").alias("node"), "member", "signature", F.lit(0).cast("long").alias("size")))
     nodes = small[0].select(*columns)
