@@ -231,7 +231,7 @@ def roc_curve(scores: DataFrame, score: str = "score", label: str = "label", buc
         F.lit(0.0).alias("fpr"),
         F.lit(0.0).alias("tpr"),
     )
-    return origin.unionByName(curve)
+    return origin.unionByName(curve).orderBy("point_idx")
 
 
 def optimal_threshold(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
@@ -272,9 +272,11 @@ def evaluate_scores(
     predicted = scores.crossJoin(F.broadcast(thr)).withColumn(
         "predicted", (F.col(score) >= F.col("_t")).cast("int")
     )
-    macro = macro_metrics(predicted, label, "predicted")
+    macro = macro_metrics(predicted, label, "predicted").drop("support")
     auc = roc_auc(scores, score, label, buckets)
-    mean = scores.agg(F.avg(score).alias("mean_score"))
+    # Counted from the scores: without a threshold there are no predictions to count.
+    counted = F.count_if(F.col(label).isin(0, 1) & F.col(score).isNotNull())
+    mean = scores.agg(F.avg(score).alias("mean_score"), counted.alias("support"))
     return (
         auc.crossJoin(mean)
         .crossJoin(macro)

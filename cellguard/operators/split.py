@@ -8,7 +8,6 @@ a third of all rows is still numbered by many tasks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -83,14 +82,12 @@ def ranked_keys(df: DataFrame, key: str = CELL) -> tuple[DataFrame, int]:
     return key_positions(values, key, n), n
 
 
-def client_keys(ranked: DataFrame, n: int, client_id: int, clients: int, key: str = CELL) -> DataFrame:
-    """The ``key`` values of one of ``clients`` clients: sorted positions ``p .. p + k - 1`` mod ``n``.
+def client_keys(ranked: DataFrame, client_id: int, clients: int, key: str = CELL) -> DataFrame:
+    """The ``key`` values of one of ``clients`` clients: every ``clients``-th in sorted order.
 
-    ``ranked`` and ``n`` come from :func:`ranked_keys`; ``k = ceil(n / clients)``,
-    so every value belongs to at least one client.
+    ``ranked`` comes from :func:`ranked_keys`.  Every value belongs to exactly one client.
     """
-    k = max(1, math.ceil(n / clients))
-    return ranked.where(F.pmod(F.col("_pos") - F.lit(client_id), F.lit(max(n, 1))) < F.lit(k)).select(key)
+    return ranked.where(F.pmod(F.col("_pos"), F.lit(clients)) == client_id).select(key)
 
 
 def assign_clients(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from cellguard.operators import metrics
 from cellguard.operators.model import load_weights, reconstruct
 from cellguard.plans.explaining import explain_sequences
 from cellguard.plans.modeling import served_model
+from cellguard.plans.network import fit_scaler
 from cellguard.plans.prepare import raw_telemetry
 from cellguard.schema import INPUT_FEATURES, TIME
 from cellguard.session import new_output_path, table
@@ -112,10 +114,22 @@ def stream_sequences(
     return spark.read.parquet(sequences_to_table(spark, data_dir, base, seq_len, watermark))
 
 
-def detect(seqs: DataFrame, weights: dict, threshold: float, seq_len: int = 12, loss: str = "l1") -> DataFrame:
-    """Score and flag sequences (served rule: ``score > threshold``)."""
-    rec = reconstruct(seqs, weights, seq_len)
-    scored = rec.withColumn("score", reconstruction_error("x", "x_hat", loss)).drop("x_hat")
+def tick_scaler(spark: SparkSession, data_dir: str) -> list[tuple[float, float]]:
+    """Mean and scale of each model input over the benign ticks, which also scale the training data."""
+    return [(r["mean"], r["scale"]) for r in fit_scaler(spark, data_dir).collect()]
+
+
+def detect(
+    seqs: DataFrame, weights: dict, threshold: float, scaler: list[tuple[float, float]], seq_len: int = 12, loss: str = "l1"
+) -> DataFrame:
+    """Score and flag sequences of raw inputs (served rule: ``score > threshold``).
+
+    The model sees standardized inputs, as in training; the result keeps the raw ones.
+    """
+    step = lambda values: F.array(*[(values[i] - mean) / scale for i, (mean, scale) in enumerate(scaler)])
+    scaled = seqs.withColumn("_raw", F.col("x")).withColumn("x", F.transform("x", step))
+    rec = reconstruct(scaled, weights, seq_len)
+    scored = rec.withColumn("score", reconstruction_error("x", "x_hat", loss)).drop("x", "x_hat").withColumnRenamed("_raw", "x")
     return metrics.flag_anomalies(scored, threshold, "serve").withColumn("threshold", F.lit(threshold))
 
 
@@ -132,14 +146,18 @@ def stream_detect(
     seq_dir = sequences_to_table(spark, data_dir, os.path.join(root, "seq"), 12, REPLAY_DELAY)
     run_id, default_threshold = served_model(spark, data_dir)
     weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
+    scaler = tick_scaler(spark, data_dir)
     out = os.path.join(root, "scored")
 
     def score_batch(batch: DataFrame, epoch: int) -> None:
         thr = default_threshold
-        if threshold_table and os.path.exists(threshold_table):
-            row = spark.read.parquet(threshold_table).first()
-            thr = float(row["threshold"]) if row else thr
-        detect(batch, weights, thr).drop("x").withColumn("_epoch", F.lit(int(epoch))).write.mode(
+        if threshold_table:
+            try:
+                row = spark.read.parquet(threshold_table).first()
+                thr = float(row["threshold"]) if row else thr
+            except AnalysisException:  # nobody has set one yet
+                pass
+        detect(batch, weights, thr, scaler).drop("x").withColumn("_epoch", F.lit(int(epoch))).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(out)
 
@@ -183,9 +201,9 @@ def alert_records(spark: SparkSession, data_dir: str, base: str | None = None, t
     """Alert documents for the debounced alerts of the live chain (default decision threshold 0.5)."""
     root = base or new_output_path(spark, "alerts")
     seq_dir = sequences_to_table(spark, data_dir, os.path.join(root, "seq"), 12, REPLAY_DELAY)
-    run_id = table(spark, data_dir, "model_tensors").agg(F.min("run_id")).first()[0]
+    run_id, _ = served_model(spark, data_dir)
     weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
-    scored = detect(spark.read.parquet(seq_dir), weights, threshold)
+    scored = detect(spark.read.parquet(seq_dir), weights, threshold, tick_scaler(spark, data_dir))
     anomalies = scored.where("is_anomaly").select(F.lit("network").alias("imeisv"), F.col("end_ts").alias(TIME))
     alerts = alert_ops.debounce_alerts(anomalies)
     return alert_documents(scored, alerts)

@@ -284,7 +284,7 @@ def federated_training(
     stored = agg.scaler_to_wide(spark.read.parquet(path))
 
     def client_seqs(p: int, which: str) -> DataFrame:
-        mine = split.client_keys(ranked_cells, n_cells, p, n_clients)
+        mine = split.client_keys(ranked_cells, p, n_clients)
         r = rows.where(F.col("split") == which).join(mine, on=CELL, how="left_semi")
         if which == "train":
             r = clean.benign_only(r)
@@ -345,7 +345,7 @@ def evaluate_clients(
     scaler = agg.fit_scaler_wide(agg.aggregate_by_time(train_rows))
     per_client = None
     for p in range(min(n_clients, n_cells)):
-        mine = split.client_keys(ranked_cells, n_cells, p, n_clients)
+        mine = split.client_keys(ranked_cells, p, n_clients)
         r = rows.where(F.col("split") == "test").join(mine, on=CELL, how="left_semi")
         seqs = cut_sequences(network_time_index(agg.apply_scaler(agg.aggregate_by_time(r), scaler)), MODEL_SEQ_LEN)
         # every metric reads the scores: run the model once per client and store the result

@@ -13,6 +13,7 @@ ticks are written by one query and read as a stream by the next.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,16 +31,17 @@ AVERAGE_COLUMNS: list[tuple[str, str]] = [(c, DECLARED_TYPES[c]) for c in (TIME,
 TICK_FEED_SCHEMA = "msg_id bigint, topic_partition int, msg_key string, payload string, received_at timestamp"
 
 
-def read_topic(spark: SparkSession, folder: str, file_glob: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """A stream over stored message files (a stand-in for a topic reader).
+def read_topic(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """A stream over a stored message table, one file or a folder of files.
 
     With the Kafka connector on the classpath, ``spark.readStream.format("kafka")``
     gives the same columns after a ``from_json`` of the value.
     """
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder)
+    # A stream takes a single file only by way of a pattern.
+    return reader.load(os.path.join(folder, f"{name[:-1]}[{name[-1]}]"))
 
 
 def decoded_rows(messages: DataFrame, dedup_delay: str = "45 minutes", columns=None) -> DataFrame:

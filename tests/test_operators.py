@@ -417,9 +417,44 @@ def test_ranked_keys_match_sorted_order(spark):
     ranked, n = split.ranked_keys(df)
     assert n == len(names)
     assert {r["cell"]: r["_pos"] for r in ranked.collect()} == {c: i for i, c in enumerate(sorted(names))}
-    mine = {r["cell"] for r in split.client_keys(ranked, n, 2, 3).collect()}
-    k = math.ceil(n / 3)
-    assert mine == {sorted(names)[(2 + i) % n] for i in range(k)}
+    shares = [r["cell"] for p in range(3) for r in split.client_keys(ranked, p, 3).collect()]
+    assert sorted(shares) == sorted(names)  # each cell has exactly one client
+
+
+def test_one_class_keeps_its_support_and_has_no_f1_to_select_by(spark):
+    from cellguard.operators import metrics
+
+    scores = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.9, 0)], "score double, label int")
+    row = metrics.evaluate_scores(scores).first()
+    assert (row["support"], row["auc"], row["threshold"], row["f1"]) == (3, None, None, 0.0)
+
+
+def test_topics_are_read_from_a_file_or_a_folder(spark, tmp_path):
+    from cellguard.streaming.ticks import read_topic
+
+    rows = spark.createDataFrame([(i, "x") for i in range(40)], "msg_id bigint, payload string")
+    rows.repartition(4).write.parquet(str(tmp_path / "a" / "feed.parquet"))
+    rows.toPandas().to_parquet(tmp_path / "feed.parquet")
+    for folder in (tmp_path, tmp_path / "a"):
+        stream = read_topic(spark, str(folder), "feed.parquet", "msg_id bigint, payload string")
+        out = str(folder / "out")
+        stream.writeStream.format("parquet").option("checkpointLocation", out + "-state").trigger(availableNow=True).start(out).awaitTermination()
+        assert spark.read.parquet(out).count() == 40
+
+
+def test_live_scores_equal_scores_of_scaled_sequences(spark):
+    from cellguard.functions import autoencoder as ae
+    from cellguard.plans.live import detect
+
+    rng = np.random.default_rng(4)
+    x, mean, scale = rng.normal(50, 9, size=(3, 12, 8)), rng.normal(50, 1, 8), rng.uniform(5, 12, 8)
+    weights = ae.init_weights(seed=3)
+    seqs = spark.createDataFrame([(i, x[i].tolist()) for i in range(3)], "window_id long, x array<array<double>>")
+    scaled = (x - mean) / scale
+    want = np.abs(scaled - ae.forward(weights, scaled)).mean(axis=(1, 2))
+    for r in detect(seqs, weights, 0.5, list(zip(mean.tolist(), scale.tolist()))).collect():
+        assert abs(r["score"] - want[r["window_id"]]) < 1e-9
+        np.testing.assert_allclose(np.array(r["x"]), x[r["window_id"]])
 
 
 def test_reconstruct_matches_numpy_forward_and_keeps_columns(spark):
