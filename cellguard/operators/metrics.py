@@ -174,7 +174,7 @@ def _cumulative(counts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def roc_points(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
+def roc_points(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
     """All ROC points (one per distinct score) with counts, rates and totals."""
     counts = score_counts(scores, score, label)
     cum = _cumulative(counts, buckets)
@@ -195,7 +195,7 @@ def roc_points(scores: DataFrame, score: str = "score", label: str = "label", bu
     )
 
 
-def roc_auc(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
+def roc_auc(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
     """Exact ROC area (Mann-Whitney, ties count one half); null if a class is absent."""
     pts = roc_points(scores, score, label, buckets)
     above = F.col("tp") - F.col("pos")
@@ -205,7 +205,7 @@ def roc_auc(scores: DataFrame, score: str = "score", label: str = "label", bucke
     ).select(F.when(F.col("auc").isNotNull(), F.col("auc")).alias("auc"))
 
 
-def roc_curve(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
+def roc_curve(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
     """ROC points from (0, 0, +inf) down the distinct scores, collinear interior points removed.
 
     A point's step in is its own (positives, negatives) count and its step out is
@@ -234,7 +234,7 @@ def roc_curve(scores: DataFrame, score: str = "score", label: str = "label", buc
     return origin.unionByName(curve).orderBy("point_idx")
 
 
-def optimal_threshold(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
+def optimal_threshold(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
     """The score closest to the ROC corner (0, 1); ties go to the highest score."""
     pts = roc_points(scores, score, label, buckets)
     dist = F.sqrt(F.pow(F.col("fpr"), 2) + F.pow(F.lit(1.0) - F.col("tpr"), 2))
@@ -257,31 +257,40 @@ def evaluate_scores(
     threshold: float | None = None,
     score: str = "score",
     label: str = "label",
-    buckets: int = 64,
+    buckets: int = 1024,
 ) -> DataFrame:
     """One row: AUC, mean score, macro precision / recall / F1, support, threshold.
 
     Without a threshold the ROC-optimal one is used; prediction is ``score >= t``.
+    With one class only there is no such threshold; it is null and no row is predicted.
+    All figures come from the counts per distinct score, in one pass.
     """
+    pts = roc_points(scores.where(F.col(score).isNotNull()), score, label, buckets)
+    pos, neg, both = F.col("pos"), F.col("neg"), F.col("pos") + F.col("neg")
     if threshold is None:
-        # one row even when the ROC is undefined (a single class): the threshold is then null
-        best = optimal_threshold(scores, score, label, buckets).select(F.col("threshold").alias("_t"))
-        thr = scores.sparkSession.range(1).join(best, how="left").select("_t")
+        distance = F.sqrt(F.pow("fpr", F.lit(2)) + F.pow(1 - F.col("tpr"), F.lit(2)))
+        order = F.when(distance.isNotNull(), F.struct(distance, -F.col("score")))
+        chosen = F.min_by(F.struct(F.col("score").alias("t"), "tp", "fp"), order)
     else:
-        thr = scores.sparkSession.range(1).select(F.lit(float(threshold)).alias("_t"))
-    predicted = scores.crossJoin(F.broadcast(thr)).withColumn(
-        "predicted", (F.col(score) >= F.col("_t")).cast("int")
+        reached = F.col("score") >= threshold
+        chosen = F.struct(F.lit(float(threshold)).alias("t"), F.sum(F.when(reached, pos).otherwise(0)).alias("tp"), F.sum(F.when(reached, neg).otherwise(0)).alias("fp"))
+    found = pts.agg(
+        F.sum(neg.cast("double") * (F.col("tp") - pos / 2)).alias("area"),
+        F.sum(F.col("score") * both).alias("total"),
+        F.coalesce(F.sum(pos), F.lit(0)).alias("p"),
+        F.coalesce(F.sum(neg), F.lit(0)).alias("n"),
+        chosen.alias("at"),
     )
-    macro = macro_metrics(predicted, label, "predicted").drop("support")
-    auc = roc_auc(scores, score, label, buckets)
-    # Counted from the scores: without a threshold there are no predictions to count.
-    counted = F.count_if(F.col(label).isin(0, 1) & F.col(score).isNotNull())
-    mean = scores.agg(F.avg(score).alias("mean_score"), counted.alias("support"))
-    return (
-        auc.crossJoin(mean)
-        .crossJoin(macro)
-        .crossJoin(thr)
-        .select("auc", "mean_score", "precision", "recall", "f1", "support", F.col("_t").alias("threshold"))
+    tp, fp = F.col("at.tp"), F.col("at.fp")
+    fn, tn = F.col("p") - tp, F.col("n") - fp
+    ones, zeros = _class_metrics(tp, fp, fn), _class_metrics(tn, fn, fp)
+    macro = [((a + b) / 2).alias(name) for a, b, name in zip(ones, zeros, ("precision", "recall", "f1"))]
+    return found.select(
+        _ratio(F.col("area"), F.col("p").cast("double") * F.col("n")).alias("auc"),
+        _ratio(F.col("total"), F.col("p") + F.col("n")).alias("mean_score"),
+        *macro,
+        (F.col("p") + F.col("n")).alias("support"),
+        F.col("at.t").cast("double").alias("threshold"),
     )
 
 

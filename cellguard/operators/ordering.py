@@ -34,19 +34,18 @@ def time_bucket(ts: str | Column, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def quantile_bucket(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
+def quantile_bucket(df: DataFrame, value: str, buckets: int = 1024, rows: int = 100_000) -> DataFrame:
     """Attach ``_bucket``: the number of approximate ``value`` quantiles below the value.
 
-    The boundaries are one small array (``buckets - 1`` numbers) computed by one
-    aggregate and joined as a single row, so their size is bounded by ``buckets``.
+    There is a bucket for every ``rows`` rows, up to ``buckets``.  The boundaries
+    are computed once, here, so every use of the result agrees on them.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(
-        F.percentile_approx(F.col(value), F.array(*[F.lit(p) for p in probs]), 10_000).alias("_bounds")
-    )
-    joined = df.crossJoin(F.broadcast(bounds))
-    bucket = F.size(F.filter(F.array_distinct(F.col("_bounds")), lambda b: b < F.col(value)))
-    return joined.withColumn(BUCKET, bucket.cast("bigint")).drop("_bounds")
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    found = df.agg(F.percentile_approx(value, probs, 10_000).alias("bounds"), F.count("*").alias("n")).first()
+    step = buckets // min(buckets, 1 + found["n"] // rows)
+    bounds = dict.fromkeys((found["bounds"] or [])[step - 1 :: step])
+    passed = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(value))) if bounds else F.lit(0)
+    return df.withColumn(BUCKET, passed.cast("bigint"))
 
 
 def sampled_bucket(df: DataFrame, value: str, n: int, buckets: int = 64, sample: int = 10_000, seed: int = 42) -> Column:

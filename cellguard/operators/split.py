@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellguard.operators.ordering import dense_index, join_null_safe, sampled_bucket, time_bucket
+from cellguard.operators.ordering import dense_index, join_null_safe, running_sums, sampled_bucket, time_bucket
 from cellguard.schema import CELL, DEVICE, LABEL, TIME
 
 HASH_BUCKET_BITS = 10
@@ -149,11 +149,25 @@ def balanced_sample(df: DataFrame, label: str = LABEL, seed: int = 42) -> DataFr
     return joined.where(F.col("_rank") < F.least("_a", "_b")).select(*df.columns)
 
 
+def earliest_rows(rows: DataFrame, n: int, time_col: str, ties: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows in order of time, then of ``ties`` (all if there are fewer).
+
+    Rows are counted per time to find where to cut; only those of the time that
+    the cut goes through are sorted.
+    """
+    per_time = rows.groupBy(time_col).agg(F.count("*").alias("_rows"))
+    through = running_sums(per_time, [F.col(time_col)], {"_through": F.col("_rows")}, bucket=time_bucket(time_col))
+    at = F.unix_micros(time_col).alias("at")
+    cut = through.where(F.col("_through") > n).orderBy(time_col).select(at, (F.col("_through") - F.col("_rows")).alias("before")).first()
+    if cut is None:
+        return rows
+    moment = F.timestamp_micros(F.lit(cut["at"]))
+    last = rows.where(F.col(time_col) == moment).orderBy(*ties).limit(n - cut["before"])
+    return rows.where(F.col(time_col) < moment).unionByName(last)
+
+
 def balanced_head(df: DataFrame, label: str = LABEL, time_col: str = TIME) -> DataFrame:
     """Every attack row plus as many of the earliest benign rows (fewer if short)."""
     rows = df.where(F.col(time_col).isNotNull() & F.col(label).isin(0, 1))
-    benign = rows.where(F.col(label) == 0)
-    ranked = dense_index(benign, [F.col(time_col)], bucket=time_bucket(time_col), out="_rank")
-    attacks = rows.agg(F.count_if(F.col(label) == 1).alias("_a"))
-    head = ranked.crossJoin(F.broadcast(attacks)).where(F.col("_rank") < F.col("_a")).select(*df.columns)
-    return rows.where(F.col(label) == 1).unionByName(head)
+    attacks, benign = rows.where(F.col(label) == 1), rows.where(F.col(label) == 0)
+    return attacks.unionByName(earliest_rows(benign, attacks.count(), time_col, [seeded_hash(df, 0)]))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cellguard.plans import network, prepare, records
+from cellguard.plans import network, prepare, records, scored
 from helpers import assert_same, duck
 
 CASES = {
@@ -34,6 +34,12 @@ CASES = {
     "early_stopping": (records.early_stopping, records.EARLY_STOPPING_SQL),
     "champion_models": (records.champion_models, records.CHAMPION_MODELS_SQL),
     "weighted_metrics": (records.weighted_metrics, records.WEIGHTED_METRICS_SQL),
+    "device_incidents": (scored.device_incidents, scored.DEVICE_INCIDENTS_SQL),
+    "score_drift": (scored.score_drift, scored.SCORE_DRIFT_SQL),
+    "cell_attack_share": (scored.cell_attack_share, scored.CELL_ATTACK_SHARE_SQL),
+    "detection_delay": (scored.detection_delay, scored.DETECTION_DELAY_SQL),
+    "balanced_report": (scored.balanced_report, scored.BALANCED_REPORT_SQL),
+    "threshold_backtest": (scored.threshold_backtest, scored.THRESHOLD_BACKTEST_SQL),
 }
 
 
