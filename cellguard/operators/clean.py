@@ -8,10 +8,11 @@ de-duplicating gives the same rows as the reverse order (a row filter commutes w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellguard.schema import (
+    CELL,
     CLEAN_ORDER,
     DEVICE,
     DROPPED_COLUMNS,
@@ -38,35 +39,19 @@ def drop_duplicates(df: DataFrame, order: list[str] | None = None) -> DataFrame:
     return kept_columns(df, order or CLEAN_ORDER).dropDuplicates()
 
 
-def missing_time_observation(name: str = "missing_time") -> Observation:
-    """An ``Observation`` that :func:`drop_incomplete` fills with the missing-time count."""
-    return Observation(name)
+def missing_times(df: DataFrame) -> DataFrame:
+    """One row: how many rows have no time."""
+    return df.agg(F.count_if(F.col(TIME).isNull()).alias("missing_times"))
 
 
-def drop_incomplete(
-    df: DataFrame,
-    observation: Observation | None = None,
-    order: list[str] | None = None,
-) -> DataFrame:
-    """Drop rows with a null or NaN in any kept column.
-
-    When ``observation`` is given, the number of input rows without a time is
-    published on it (``observation.get["missing_time"]``) once the result runs;
-    the count rides along the same scan instead of needing a second job.
-    """
-    projected = kept_columns(df, order or CLEAN_ORDER)
-    if observation is not None:
-        projected = projected.observe(
-            observation, F.count_if(F.col(TIME).isNull()).alias("missing_time")
-        )
-    return projected.dropna(how="any")
+def drop_incomplete(df: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Drop rows with a null or NaN in any kept column."""
+    return kept_columns(df, order or CLEAN_ORDER).dropna(how="any")
 
 
-def clean_telemetry(
-    df: DataFrame, observation: Observation | None = None, order: list[str] | None = None
-) -> DataFrame:
+def clean_telemetry(df: DataFrame, order: list[str] | None = None) -> DataFrame:
     """The full cleaning chain: kept columns, complete rows, distinct rows."""
-    return drop_incomplete(df, observation, order).dropDuplicates()
+    return drop_incomplete(df, order).dropDuplicates()
 
 
 def benign_only(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -154,3 +139,30 @@ def merge_telemetry(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def label_by_schedule(telemetry: DataFrame, devices: DataFrame, attacks: DataFrame) -> DataFrame:
+    """Label rows from the attack schedule and the device list, whatever labels they have.
+
+    A row's ``attack_number`` is the lowest period that runs at its time, else 0.
+    It is an attack if its device is malicious and listed in that period.  ``reason``
+    says why a row can't be labelled (``no time``, ``unknown device``), else null.
+    The schedule is a short list kept by hand and travels as one row.
+    """
+    schedule = attacks.agg(F.collect_list(F.struct("attack_number", "start", "stop")).alias("_periods"))
+    known = devices.groupBy(DEVICE).agg(
+        F.max(F.col("malicious").cast("bigint")).alias("_malicious"), F.flatten(F.collect_set("in_attacks")).alias("_listed")
+    )
+    running = F.filter("_periods", lambda p: (p["start"] <= F.col(TIME)) & (F.col(TIME) < p["stop"]))
+    number = F.coalesce(F.array_min(F.transform(running, lambda p: p["attack_number"])), F.lit(0))
+    rows = telemetry.select(TIME, DEVICE, CELL).join(known, DEVICE, "left").crossJoin(F.broadcast(schedule)).withColumn("_number", number.cast("int"))
+    listed = (F.col("_malicious") == 1) & F.array_contains("_listed", F.col("_number"))
+    return rows.select(
+        TIME,
+        DEVICE,
+        CELL,
+        F.col("_number").cast("bigint").alias("attack_number"),
+        F.coalesce("_malicious", F.lit(0)).cast("bigint").alias("malicious"),
+        F.coalesce(listed, F.lit(False)).cast("bigint").alias("attack"),
+        F.when(F.col(TIME).isNull(), "no time").when(F.col("_listed").isNull(), "unknown device").alias("reason"),
+    )

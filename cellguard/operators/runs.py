@@ -199,3 +199,14 @@ def federated_average(updates: DataFrame, keys: Sequence[str] = ("round",)) -> D
     return rebuilt.join(meta, on=[*keys, "tensor"]).select(
         *keys, "tensor", "shape", F.transform("_vals", lambda e: e["v"]).alias("values"), "num_examples"
     )
+
+
+def best_global_weights(updates: DataFrame, client_metrics: DataFrame, metric: str = "f1-score") -> DataFrame:
+    """Merged weights of the round with the highest weighted ``metric``; ties go to the earliest round.
+
+    Rounds without updates or without a number for the metric can't win.
+    """
+    scores = weighted_metrics(client_metrics).where((F.col("metric") == metric) & F.col("value").isNotNull() & ~F.isnan("value"))
+    rated = scores.join(updates.select("round").distinct(), "round", "left_semi").select("round", F.col("value").alias("score"))
+    best = rated.orderBy(F.col("score").desc(), "round").limit(1)
+    return federated_average(updates.join(F.broadcast(best), "round"), keys=("round", "score"))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from cellguard.functions.errors import column_of, reconstruction_error
 from cellguard.operators import metrics
 from cellguard.operators.model import load_weights, reconstruct
+from cellguard.operators.sequences import cut_sequences, network_time_index
 from cellguard.plans.explaining import explain_sequences
 from cellguard.plans.modeling import served_model
 from cellguard.plans.network import fit_scaler
 from cellguard.plans.prepare import raw_telemetry
 from cellguard.schema import INPUT_FEATURES, TIME
 from cellguard.session import new_output_path, table
-from cellguard.sources.messages import decode_explain_requests, encode_ticks as encode
+from cellguard.sources.messages import decode_explain_requests, decode_tick_payloads, encode_ticks as encode
 from cellguard.streaming import alerts as alert_ops
 from cellguard.streaming.ticks import (
     AVERAGE_COLUMNS,
@@ -32,7 +33,6 @@ from cellguard.streaming.ticks import (
     latest_rows,
     read_topic,
     run_to_table,
-    stream_sequences as sequence_stream,
     tick_averages,
 )
 
@@ -57,18 +57,19 @@ def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_ticks(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Stream the tick topic into device rows, de-duplicated, with bad messages quarantined.
+    """Stream the tick topic into device rows, with bad messages quarantined.
 
-    Output rows and quarantined message ids go to separate stored tables.
+    Output rows and quarantined message ids go to separate stored tables.  Of a
+    message delivered several times, however late, the rows with the smallest id count.
     """
     out, ckpt = _paths(spark, "decode_ticks", base)
-    rows = decoded_rows(tick_stream(spark, data_dir), dedup_delay=REPLAY_DELAY)
+    rows = decoded_rows(tick_stream(spark, data_dir), dedup_delay=None)
     run_to_table(rows.drop("received_at"), out, ckpt)
-    from cellguard.sources.messages import decode_tick_payloads
-
     bad = decode_tick_payloads(tick_stream(spark, data_dir)).where(F.col("bad")).select("msg_id", "payload")
     run_to_table(bad, out + "_quarantine", ckpt + "_quarantine")
-    return spark.read.parquet(out)
+    stored = spark.read.parquet(out)
+    first = stored.groupBy("_digest").agg(F.min("msg_id").alias("msg_id"))
+    return stored.join(first, ["_digest", "msg_id"], "left_semi").drop("_digest")
 
 
 def preprocess_to_table(spark: SparkSession, data_dir: str, base: str | None, watermark: str) -> str:
@@ -88,30 +89,60 @@ def preprocess_to_table(spark: SparkSession, data_dir: str, base: str | None, wa
 
 
 def stream_preprocess(
-    spark: SparkSession, data_dir: str, base: str | None = None, watermark: str = REPLAY_DELAY
+    spark: SparkSession, data_dir: str, base: str | None = None, watermark: str = "30 seconds"
 ) -> DataFrame:
-    """Per event time: devices, mean inputs and max label, from the tick stream."""
+    """Per event time: devices, mean inputs and max label, from the tick stream.
+
+    ``watermark`` is how late a message may be against those of earlier runs;
+    raise it where messages come later than that.
+    """
     out = preprocess_to_table(spark, data_dir, base, watermark)
     return latest_rows(spark, out, [TIME]).select(TIME, "devices", *INPUT_FEATURES, "attack")
 
 
-def sequences_to_table(spark: SparkSession, data_dir: str, base: str | None, seq_len: int, watermark: str) -> str:
-    root = base or new_output_path(spark, "live")
-    ticks_dir = preprocess_to_table(spark, data_dir, os.path.join(root, "ticks"), watermark)
-    final_ticks = os.path.join(root, "final_ticks")
-    latest_rows(spark, ticks_dir, [TIME]).write.mode("overwrite").parquet(final_ticks)
-    tick_schema = spark.read.parquet(final_ticks).schema
-    ticks = spark.readStream.schema(tick_schema).parquet(final_ticks)
-    out, ckpt = os.path.join(root, "sequences"), os.path.join(root, "sequences_checkpoint")
-    run_to_table(sequence_stream(ticks, seq_len, watermark), out, ckpt)
-    return out
-
-
 def stream_sequences(
     spark: SparkSession, data_dir: str, base: str | None = None, seq_len: int = 12, watermark: str = REPLAY_DELAY
 ) -> DataFrame:
-    """One sequence per streamed tick once ``seq_len`` are buffered, labelled by its last tick."""
-    return spark.read.parquet(sequences_to_table(spark, data_dir, base, seq_len, watermark))
+    """One sequence per streamed tick once ``seq_len`` are buffered, labelled by its last tick.
+
+    The checkpointed tick table is the state: a restart adds the new ticks to it,
+    and sequences are cut from it, so none is lost, repeated or held back.
+    """
+    ticks = latest_rows(spark, preprocess_to_table(spark, data_dir, base, watermark), [TIME])
+    found = cut_sequences(network_time_index(ticks), seq_len, label_at="last")
+    return found.withColumn("window_id", F.col("window_id") + seq_len - 1)
+
+
+def new_sequences_to_table(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Append the sequences that end in a tick without a stored one; returns the table's folder."""
+    found, out = stream_sequences(spark, data_dir, os.path.join(root, "ticks")), os.path.join(root, "sequences")
+    try:
+        found = found.join(spark.read.parquet(out).select("end_ts"), "end_ts", "left_anti").select(*found.columns)
+    except AnalysisException:  # the first run
+        pass
+    found.write.mode("append").parquet(out)
+    return out
+
+
+def live_baseline_scores(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Score each live sequence by its distance from the benign profile, a yardstick for trained models.
+
+    The profile (mean and scale of each input over benign ticks) is fitted and
+    stored by the first run; later runs with the same ``base`` use the stored one.
+    The score is the mean absolute scaled value over all steps and inputs.
+    """
+    root = base or new_output_path(spark, "baseline")
+    profile_dir = os.path.join(root, "profile")
+    try:
+        profile = spark.read.parquet(profile_dir)
+    except AnalysisException:  # the first run
+        fit_scaler(spark, data_dir, profile_dir)
+        profile = spark.read.parquet(profile_dir)
+    scaler = {r["feature"]: (r["mean"], r["scale"]) for r in profile.collect()}
+    seqs = stream_sequences(spark, data_dir, os.path.join(root, "ticks"))
+    distance = lambda step: sum(F.abs((step[i] - scaler[f][0]) / scaler[f][1]) for i, f in enumerate(INPUT_FEATURES))
+    total = F.aggregate("x", F.lit(0.0), lambda total, step: total + distance(step))
+    return seqs.select("window_id", "end_ts", (total / (F.size("x") * len(INPUT_FEATURES))).alias("score"), "label")
 
 
 def tick_scaler(spark: SparkSession, data_dir: str) -> list[tuple[float, float]]:
@@ -143,7 +174,7 @@ def stream_detect(
     served model's threshold applies.
     """
     root = base or new_output_path(spark, "detect")
-    seq_dir = sequences_to_table(spark, data_dir, os.path.join(root, "seq"), 12, REPLAY_DELAY)
+    seq_dir = new_sequences_to_table(spark, data_dir, os.path.join(root, "seq"))
     run_id, default_threshold = served_model(spark, data_dir)
     weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
     scaler = tick_scaler(spark, data_dir)
@@ -200,10 +231,9 @@ def live_detection(spark: SparkSession, data_dir: str, base: str | None = None)
 def alert_records(spark: SparkSession, data_dir: str, base: str | None = None, threshold: float = 0.5) -> DataFrame:
     """Alert documents for the debounced alerts of the live chain (default decision threshold 0.5)."""
     root = base or new_output_path(spark, "alerts")
-    seq_dir = sequences_to_table(spark, data_dir, os.path.join(root, "seq"), 12, REPLAY_DELAY)
     run_id, _ = served_model(spark, data_dir)
     weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
-    scored = detect(spark.read.parquet(seq_dir), weights, threshold, tick_scaler(spark, data_dir))
+    scored = detect(stream_sequences(spark, data_dir, os.path.join(root, "ticks")), weights, threshold, tick_scaler(spark, data_dir))
     anomalies = scored.where("is_anomaly").select(F.lit("network").alias("imeisv"), F.col("end_ts").alias(TIME))
     alerts = alert_ops.debounce_alerts(anomalies)
     return alert_documents(scored, alerts)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellguard.operators import clean, split
-from cellguard.schema import CLEAN_ORDER, DEVICE, KEPT_COLUMNS
+from cellguard.schema import CELL, CLEAN_ORDER, DEVICE, KEPT_COLUMNS, TIME
 from cellguard.session import new_output_path, table
 from cellguard.sources.telemetry import read_telemetry
 
@@ -23,9 +23,9 @@ def raw_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_telemetry(spark, os.path.join(data_dir, "telemetry.parquet"))
 
 
-def cleaned_telemetry(spark: SparkSession, data_dir: str, observation=None) -> DataFrame:
+def cleaned_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept columns, complete rows, whole-row repeats collapsed."""
-    return clean.clean_telemetry(raw_telemetry(spark, data_dir), observation)
+    return clean.clean_telemetry(raw_telemetry(spark, data_dir))
 
 
 def read_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,11 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.drop_duplicates(raw_telemetry(spark, data_dir))
 
 
-def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows complete in every kept column; the missing-time count is observed on the scan."""
-    obs = clean.missing_time_observation()
-    return clean.drop_incomplete(raw_telemetry(spark, data_dir), obs)
+def drop_incomplete(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Rows complete in every kept column; the number of rows without a time is stored under ``report_dir``."""
+    raw = raw_telemetry(spark, data_dir)
+    clean.missing_times(raw).write.parquet(report_dir or new_output_path(spark, "missing-times"))
+    return clean.drop_incomplete(raw)
 
 
 def benign_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,17 @@ def relabel_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.relabel_attacks(raw_telemetry(spark, data_dir), table(spark, data_dir, "devices"))
 
 
+def label_by_schedule(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Label an unlabelled export from the attack schedule, for training and evaluation.
+
+    Rows that can't be labelled are stored under ``rejected_dir`` with the reason.
+    """
+    marked = clean.label_by_schedule(raw_telemetry(spark, data_dir), table(spark, data_dir, "devices"), table(spark, data_dir, "attacks"))
+    rejected = marked.where("reason is not null").select(TIME, DEVICE, CELL, "reason")
+    rejected.write.parquet(rejected_dir or new_output_path(spark, "unlabelled"))
+    return marked.where("reason is null").drop("reason")
+
+
 def assign_clients(
     spark: SparkSession, data_dir: str, client_id: int = 0, cells_per_client: int = 1
 ) -> DataFrame:
@@ -111,13 +123,12 @@ def balanced_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.balanced_head(raw_telemetry(spark, data_dir))
 
 
-def split_cleaned(spark: SparkSession, data_dir: str, seed: int = 42, registered_only: bool = False):
-    """Cleaned rows with a split column, plus the missing-time observation."""
-    obs = clean.missing_time_observation()
-    rows = cleaned_telemetry(spark, data_dir, obs)
+def split_cleaned(spark: SparkSession, data_dir: str, seed: int = 42, registered_only: bool = False) -> DataFrame:
+    """Cleaned rows with a split column."""
+    rows = cleaned_telemetry(spark, data_dir)
     if registered_only:
         rows = clean.known_devices(rows, table(spark, data_dir, "devices"))
-    return split.stratified_split(rows, seed=seed), obs
+    return split.stratified_split(rows, seed=seed)
 
 
 def store_splits(df: DataFrame, out_dir: str, split_col: str = "split") -> str:
@@ -139,17 +150,19 @@ def read_splits(spark: SparkSession, out_dir: str, which: str | None = None) ->
 def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Clean, keep registered devices, split 80/10/10 and store the three splits.
 
-    Returns the stored rows read back with their split.
+    Returns the stored rows read back with their split.  The number of raw rows
+    without a time is stored beside them, in ``<out_dir>-missing-times``.
     """
-    rows, _ = split_cleaned(spark, data_dir, seed, registered_only=True)
+    rows = split_cleaned(spark, data_dir, seed, registered_only=True)
     out_dir = out_dir or new_output_path(spark, "splits")
     store_splits(rows.select(*CLEAN_ORDER, "split"), out_dir)
+    clean.missing_times(raw_telemetry(spark, data_dir)).write.parquet(f"{out_dir}-missing-times")
     return read_splits(spark, out_dir).select(*CLEAN_ORDER, "split")
 
 
 def write_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Store cleaned rows as train, val and test tables and read them back."""
-    rows, _ = split_cleaned(spark, data_dir, seed)
+    rows = split_cleaned(spark, data_dir, seed)
     out_dir = out_dir or new_output_path(spark, "splits")
     store_splits(rows.select(*CLEAN_ORDER, "split"), out_dir)
     return read_splits(spark, out_dir).select("split", *CLEAN_ORDER)
@@ -191,3 +204,15 @@ RELABELLED_ROWS_SQL = """
 SELECT t.* REPLACE (CAST(coalesce(list_contains(d.in_attacks, CAST(t.attack_number AS INTEGER)), false) AS BIGINT) AS attack)
 FROM telemetry t JOIN devices d ON t.imeisv = d.imeisv
 """
+
+SCHEDULE_LABELS_SQL = """
+WITH d AS (SELECT imeisv, max(CAST(malicious AS BIGINT)) AS malicious, flatten(list(in_attacks)) AS listed FROM devices GROUP BY imeisv),
+t AS (
+  SELECT report_time, imeisv, cell,
+         coalesce((SELECT min(attack_number) FROM attacks WHERE start <= report_time AND report_time < stop), 0) AS attack_number
+  FROM telemetry WHERE report_time IS NOT NULL
+)
+SELECT report_time, imeisv, cell, attack_number, malicious,
+       CAST(malicious = 1 AND list_contains(listed, CAST(attack_number AS INTEGER)) AS BIGINT) AS attack
+FROM t JOIN d USING (imeisv)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cellguard.functions import errors
 from cellguard.operators import attributions as attr
 from cellguard.operators import runs
 from cellguard.schema import INPUT_FEATURES
-from cellguard.session import table
+from cellguard.session import new_output_path, table
 from cellguard.sources.messages import decode_explain_requests
 
 
@@ -112,6 +114,19 @@ def federated_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.federated_average(table(spark, data_dir, "client_updates"))
 
 
+def best_global_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the clients' weights of the best federated round and store them as a model.
+
+    The stored table has the layout of ``model_tensors``, with a new ``run_id``, so
+    the model can be loaded and served like any other.
+    """
+    out_dir = out_dir or new_output_path(spark, "global-model")
+    best = runs.best_global_weights(table(spark, data_dir, "client_updates"), table(spark, data_dir, "client_metrics"))
+    columns = [F.col("round").cast("int").alias("round"), "tensor", "shape", "values", F.col("score").alias("f1_score")]
+    best.select(F.lit(uuid.uuid4().hex).alias("run_id"), *columns).write.parquet(out_dir)
+    return spark.read.parquet(out_dir).drop("run_id")
+
+
 def explanation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored explanation as CSV, JSON, text, Markdown and HTML documents."""
     from cellguard.sources.exports import explanation_reports as reports
@@ -263,3 +278,18 @@ SELECT m.round, m.metric, sum(m.num_examples * m.value) / any_value(t.total) AS
        count(DISTINCT m.client_id) AS clients
 FROM client_metrics m JOIN totals t USING (round) GROUP BY m.round, m.metric
 """
+
+BEST_GLOBAL_MODEL_SQL = """
+WITH c AS (SELECT round, client_id, max(num_examples) AS n FROM client_metrics GROUP BY ALL),
+f AS (
+  SELECT round, sum(num_examples * value) / any_value(total) AS f1_score
+  FROM client_metrics JOIN (SELECT round, sum(n) AS total FROM c GROUP BY round) USING (round) WHERE metric = 'f1-score' GROUP BY round
+),
+b AS (
+  SELECT * FROM f WHERE f1_score IS NOT NULL AND NOT isnan(f1_score) AND round IN (SELECT round FROM client_updates)
+  ORDER BY f1_score DESC, round LIMIT 1
+),
+e AS (SELECT round, f1_score, tensor, shape, num_examples AS n, unnest(values) AS v, generate_subscripts(values, 1) AS i FROM client_updates JOIN b USING (round)),
+m AS (SELECT round, f1_score, tensor, any_value(shape) AS shape, i, sum(n * v) / sum(n) AS v FROM e GROUP BY round, f1_score, tensor, i)
+SELECT round, tensor, any_value(shape) AS shape, list(v ORDER BY i) AS values, f1_score FROM m GROUP BY round, tensor, f1_score
+"""

@@ -2,7 +2,7 @@
 
 Tick messages (one JSON object of per-device lists per timestamp) arrive on a
 topic.  The jobs here read them as a stream, decode them, remove re-deliveries,
-average each tick by event time and cut the tick series into sequences; each
+and average each tick by event time; each
 query keeps its progress and state in a checkpoint so a restart neither loses
 nor repeats output.
 
@@ -14,15 +14,11 @@ ticks are written by one query and read as a stream by the next.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellguard.schema import DECLARED_TYPES, INPUT_FEATURES, LABEL, TIME
-from cellguard.session import ship_package
 from cellguard.sources.messages import TICK_COLUMNS, decode_tick_payloads, explode_ticks
 
 # Columns the tick averages need from a message.
@@ -44,21 +40,25 @@ def read_topic(spark: SparkSession, folder: str, name: str, schema: str, max_fil
     return reader.load(os.path.join(folder, f"{name[:-1]}[{name[-1]}]"))
 
 
-def decoded_rows(messages: DataFrame, dedup_delay: str = "45 minutes", columns=None) -> DataFrame:
+def decoded_rows(messages: DataFrame, dedup_delay: str | None = "45 minutes", columns=None) -> DataFrame:
     """Device rows of good tick messages; a payload re-delivered within ``dedup_delay`` counts once.
 
     Re-deliveries carry new message ids, so duplicates are found by payload
     digest within the watermark of the arrival time.  The row keeps the id of
     the first delivery seen, which is its smallest id when ids grow with arrival.
+    Without a delay, a stream keeps every delivery, with the digest as ``_digest``.
     """
     staged = messages.withColumn("_digest", F.sha2("payload", 256))
-    if messages.isStreaming:
+    keep = ("received_at",)
+    if messages.isStreaming and dedup_delay is None:
+        keep = ("received_at", "_digest")
+    elif messages.isStreaming:
         staged = staged.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["_digest"])
     else:
         first = staged.groupBy("_digest").agg(F.min("msg_id").alias("msg_id"))
         staged = staged.join(first, on=["_digest", "msg_id"], how="left_semi")
     cols = columns if columns is not None else TICK_COLUMNS
-    return explode_ticks(decode_tick_payloads(staged), columns=cols, keep=("received_at",))
+    return explode_ticks(decode_tick_payloads(staged), columns=cols, keep=keep)
 
 
 def tick_averages(rows: DataFrame, watermark: str = "30 seconds") -> DataFrame:
@@ -78,77 +78,6 @@ def tick_averages(rows: DataFrame, watermark: str = "30 seconds") -> DataFrame:
     )
 
 
-def _sequence_state(seq_len: int):
-    """State function over one tick series: keeps the last ``seq_len - 1`` ticks and the tick count."""
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state):
-        if state.exists:
-            (count, times, feats, labels, p_times, p_feats, p_labels) = state.get
-            buf = list(zip(times, feats, labels))
-            pending = list(zip(p_times, p_feats, p_labels))
-        else:
-            count, buf, pending = 0, [], []
-        for pdf in pdfs:
-            for t, f, lab in zip(pdf["_t"], pdf["_f"], pdf[LABEL]):
-                pending.append((int(t), [float(v) for v in f], int(lab)))
-        wm = state.getCurrentWatermarkMs()
-        limit = wm * 1000 if wm and wm > 0 else None
-        pending.sort(key=lambda r: r[0])
-        ready = [r for r in pending if limit is None or r[0] <= limit]
-        hold = [r for r in pending if not (limit is None or r[0] <= limit)]
-        out = []
-        for t, f, lab in ready:
-            buf.append((t, f, lab))
-            if len(buf) >= seq_len:
-                window = buf[-seq_len:]
-                out.append((count, t, [w[1] for w in window], lab))
-            buf = buf[-(seq_len - 1):] if seq_len > 1 else []
-            count += 1
-        state.update(
-            (
-                count,
-                [b[0] for b in buf], [b[1] for b in buf], [b[2] for b in buf],
-                [h[0] for h in hold], [h[1] for h in hold], [h[2] for h in hold],
-            )
-        )
-        if out:
-            yield pd.DataFrame(
-                {
-                    "window_id": [o[0] for o in out],
-                    "end_ts": pd.to_datetime([o[1] for o in out], unit="us", utc=True),
-                    "x": [o[2] for o in out],
-                    "label": [o[3] for o in out],
-                }
-            )
-
-    return fn
-
-
-def stream_sequences(ticks: DataFrame, seq_len: int = 12, watermark: str = "30 seconds") -> DataFrame:
-    """Sliding count window over a tick stream: one sequence per tick once ``seq_len`` are buffered.
-
-    The series has one row per tick, so a single state key holds it; the state
-    is the last ``seq_len - 1`` ticks, the tick count and ticks waiting for the
-    watermark (ticks are released in event-time order).
-    """
-    ship_package(ticks.sparkSession)
-    staged = ticks.withWatermark(TIME, watermark).select(
-        F.lit("network").alias("_series"),
-        F.col(TIME),
-        F.unix_micros(TIME).alias("_t"),
-        F.array(*[F.col(f).cast("double") for f in INPUT_FEATURES]).alias("_f"),
-        F.col(LABEL).cast("int").alias(LABEL),
-    )
-    return staged.groupBy("_series").applyInPandasWithState(
-        _sequence_state(seq_len),
-        "window_id long, end_ts timestamp, x array<array<double>>, label int",
-        "count long, times array<long>, feats array<array<double>>, labels array<int>, "
-        "p_times array<long>, p_feats array<array<double>>, p_labels array<int>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "append") -> str:
     """Run a streaming query until its available input is drained, storing its output under ``out_dir``.
 

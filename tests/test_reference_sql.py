@@ -34,6 +34,8 @@ CASES = {
     "early_stopping": (records.early_stopping, records.EARLY_STOPPING_SQL),
     "champion_models": (records.champion_models, records.CHAMPION_MODELS_SQL),
     "weighted_metrics": (records.weighted_metrics, records.WEIGHTED_METRICS_SQL),
+    "best_global_model": (records.best_global_model, records.BEST_GLOBAL_MODEL_SQL),
+    "label_by_schedule": (prepare.label_by_schedule, prepare.SCHEDULE_LABELS_SQL),
     "device_incidents": (scored.device_incidents, scored.DEVICE_INCIDENTS_SQL),
     "score_drift": (scored.score_drift, scored.SCORE_DRIFT_SQL),
     "cell_attack_share": (scored.cell_attack_share, scored.CELL_ATTACK_SHARE_SQL),
