@@ -92,8 +92,17 @@ def _ln_back(dy: np.ndarray, g: np.ndarray, cache):
     return dx, dg, db
 
 
-def forward(weights: dict, x: np.ndarray, num_heads: int = 1, keep: bool = False):
-    """Reconstruct ``x`` of shape ``[B, L, F]``; with ``keep`` also return the cache for :func:`backward`."""
+def forward(
+    weights: dict, x: np.ndarray, num_heads: int = 1, keep: bool = False, dropout: float = 0.0, rng: np.random.Generator | None = None
+):
+    """Reconstruct ``x`` of shape ``[B, L, F]``; with ``keep`` also return the cache for :func:`backward`.
+
+    In training, ``rng`` draws which ``dropout`` share of the values inside the encoder is left out.
+    """
+
+    def mask(shape: tuple[int, ...]):
+        return 1.0 if rng is None or not dropout else (rng.random(shape) >= dropout) / (1.0 - dropout)
+
     w = weights
     x = np.asarray(x, dtype=np.float64)
     B, L, _ = x.shape
@@ -102,6 +111,8 @@ def forward(weights: dict, x: np.ndarray, num_heads: int = 1, keep: bool = False
     dh = d // H
     cache: dict = {"x": x}
     h = x @ w["input_proj.weight"].T + w["input_proj.bias"] + positional_encoding(L, d)
+    m_in = mask(h.shape)
+    h = h * m_in
     layers = []
     for i in range(num_layers(w)):
         p = f"encoder.layers.{i}."
@@ -112,21 +123,23 @@ def forward(weights: dict, x: np.ndarray, num_heads: int = 1, keep: bool = False
         s = s - s.max(-1, keepdims=True)
         pr = np.exp(s)
         pr /= pr.sum(-1, keepdims=True)
-        o = (pr @ v).transpose(0, 2, 1, 3).reshape(B, L, d)
+        m_pr, m_a, m_r1, m_f2 = mask(pr.shape), mask(h.shape), mask((B, L, w[p + "linear1.bias"].size)), mask(h.shape)
+        o = ((pr * m_pr) @ v).transpose(0, 2, 1, 3).reshape(B, L, d)
         a = o @ w[p + "self_attn.out_proj.weight"].T + w[p + "self_attn.out_proj.bias"]
-        h1, ln1 = _ln(h_in + a, w[p + "norm1.weight"], w[p + "norm1.bias"])
+        h1, ln1 = _ln(h_in + a * m_a, w[p + "norm1.weight"], w[p + "norm1.bias"])
         f1 = h1 @ w[p + "linear1.weight"].T + w[p + "linear1.bias"]
-        r1 = np.maximum(f1, 0.0)
+        r1 = np.maximum(f1, 0.0) * m_r1
         f2 = r1 @ w[p + "linear2.weight"].T + w[p + "linear2.bias"]
-        h, ln2 = _ln(h1 + f2, w[p + "norm2.weight"], w[p + "norm2.bias"])
-        layers.append(dict(h_in=h_in, q=q, k=k, v=v, pr=pr, o=o, ln1=ln1, h1=h1, f1=f1, r1=r1, ln2=ln2))
+        h, ln2 = _ln(h1 + f2 * m_f2, w[p + "norm2.weight"], w[p + "norm2.bias"])
+        masks = dict(m_pr=m_pr, m_a=m_a, m_r1=m_r1, m_f2=m_f2)
+        layers.append(dict(h_in=h_in, q=q, k=k, v=v, pr=pr, o=o, ln1=ln1, h1=h1, f1=f1, r1=r1, ln2=ln2, **masks))
     hn, lnf = _ln(h, w["encoder.norm.weight"], w["encoder.norm.bias"])
     c = hn @ w["compress.weight"].T + w["compress.bias"]
     z = np.maximum(c, 0.0)
     out = z @ w["output.weight"].T + w["output.bias"]
     if not keep:
         return out
-    cache.update(layers=layers, h=h, lnf=lnf, hn=hn, c=c, z=z, H=H, dh=dh, d=d)
+    cache.update(layers=layers, m_in=m_in, h=h, lnf=lnf, hn=hn, c=c, z=z, H=H, dh=dh, d=d)
     return out, cache
 
 
@@ -149,18 +162,18 @@ def backward(weights: dict, cache: dict, dout: np.ndarray) -> dict[str, np.ndarr
         p = f"encoder.layers.{i}."
         c = cache["layers"][i]
         ds2, g[p + "norm2.weight"], g[p + "norm2.bias"] = _ln_back(dh_, w[p + "norm2.weight"], c["ln2"])
-        dr1, g[p + "linear2.weight"], g[p + "linear2.bias"] = _lin_back(ds2, c["r1"], w[p + "linear2.weight"])
-        df1 = dr1 * (c["f1"] > 0)
+        dr1, g[p + "linear2.weight"], g[p + "linear2.bias"] = _lin_back(ds2 * c["m_f2"], c["r1"], w[p + "linear2.weight"])
+        df1 = dr1 * c["m_r1"] * (c["f1"] > 0)
         dh1, g[p + "linear1.weight"], g[p + "linear1.bias"] = _lin_back(df1, c["h1"], w[p + "linear1.weight"])
         dh1 = dh1 + ds2
         ds1, g[p + "norm1.weight"], g[p + "norm1.bias"] = _ln_back(dh1, w[p + "norm1.weight"], c["ln1"])
         do, g[p + "self_attn.out_proj.weight"], g[p + "self_attn.out_proj.bias"] = _lin_back(
-            ds1, c["o"], w[p + "self_attn.out_proj.weight"]
+            ds1 * c["m_a"], c["o"], w[p + "self_attn.out_proj.weight"]
         )
         do = do.reshape(B, L, H, dh).transpose(0, 2, 1, 3)
         pr, q, k, v = c["pr"], c["q"], c["k"], c["v"]
-        dv = pr.transpose(0, 1, 3, 2) @ do
-        dp = do @ v.transpose(0, 1, 3, 2)
+        dv = (pr * c["m_pr"]).transpose(0, 1, 3, 2) @ do
+        dp = do @ v.transpose(0, 1, 3, 2) * c["m_pr"]
         dsc = pr * (dp - (dp * pr).sum(-1, keepdims=True)) / math.sqrt(dh)
         dq = dsc @ k
         dk = dsc.transpose(0, 1, 3, 2) @ q
@@ -171,13 +184,15 @@ def backward(weights: dict, cache: dict, dout: np.ndarray) -> dict[str, np.ndarr
             dqkv, c["h_in"], w[p + "self_attn.in_proj_weight"]
         )
         dh_ = dhin + ds1
-    _, g["input_proj.weight"], g["input_proj.bias"] = _lin_back(dh_, cache["x"], w["input_proj.weight"])
+    _, g["input_proj.weight"], g["input_proj.bias"] = _lin_back(dh_ * cache["m_in"], cache["x"], w["input_proj.weight"])
     return g
 
 
-def loss_and_grad(weights: dict, x: np.ndarray, loss: str = "l1", num_heads: int = 1):
+def loss_and_grad(
+    weights: dict, x: np.ndarray, loss: str = "l1", num_heads: int = 1, dropout: float = 0.0, rng: np.random.Generator | None = None
+):
     """Per-sequence losses ``[B]`` and per-sequence gradients of those losses."""
-    out, cache = forward(weights, x, num_heads, keep=True)
+    out, cache = forward(weights, x, num_heads, keep=True, dropout=dropout, rng=rng)
     diff = out - cache["x"]
     n = diff.shape[1] * diff.shape[2]
     if loss in ("l1", "l1_loss"):

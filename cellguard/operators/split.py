@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellguard.operators.ordering import dense_index, join_null_safe, running_sums, sampled_bucket, time_bucket
+from cellguard.operators.ordering import dense_index, join_null_safe, quantile_bucket, running_sums, sampled_bucket, time_bucket
 from cellguard.schema import CELL, DEVICE, LABEL, TIME
 
 HASH_BUCKET_BITS = 10
@@ -120,7 +120,8 @@ def assign_clients(
     ).withColumn("_run", F.pmod(F.col("_pos") - F.lit(client_id), F.lit(n)))
     rows = df.join(F.broadcast(wanted), on=key, how="inner")
     if k > 1:
-        idx = dense_index(rows, [F.col(time_col)], keys=[key], bucket=time_bucket(time_col), out="_i")
+        timed = quantile_bucket(rows.withColumn("_at", F.unix_micros(time_col)), "_at")
+        idx = dense_index(timed, [F.col(time_col)], keys=[key], out="_i")
         sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         idx = idx.join(sizes, on=key)
         rows = idx.where(F.floor(F.col("_i") * F.lit(k) / F.col("_n")) == F.col("_run"))

@@ -14,6 +14,7 @@ import uuid
 from datetime import datetime, timezone
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,12 +81,13 @@ def predict_anomalies(
 
 
 def split_sequences(
-    spark: SparkSession, data_dir: str, seq_len: int = MODEL_SEQ_LEN, seed: int = 42
+    spark: SparkSession, data_dir: str, seq_len: int = MODEL_SEQ_LEN, seed: int = 42, scaler_dir: str | None = None
 ) -> dict[str, DataFrame]:
     """Network sequences per split: ``train`` (benign rows only), ``val`` and ``test``.
 
     Rows are cleaned, restricted to registered devices and split 80/10/10; the
-    split rows are checkpointed once and every later pass reads that copy.
+    split rows are checkpointed once and every later pass reads that copy.  The
+    scaler of the training ticks is stored in ``scaler_dir``, a new folder by default.
     """
     rows = cleaned_telemetry(spark, data_dir)
     rows = clean.known_devices(rows, table(spark, data_dir, "devices"))
@@ -96,7 +98,7 @@ def split_sequences(
         "test": agg.aggregate_by_time(rows.where(F.col("split") == "test")),
     }
     scaler = agg.fit_scaler_wide(ticks["train"])
-    path = new_output_path(spark, "scalers")
+    path = scaler_dir or new_output_path(spark, "scalers")
     agg.save_scaler(agg.scaler_to_long(scaler), path)
     stored = agg.scaler_to_wide(spark.read.parquet(path))
     out = {}
@@ -139,9 +141,9 @@ def _history_frame(spark: SparkSession, run_id: str, history: list[dict]) -> Dat
 
 
 def _train_job(
-    spark: SparkSession, data_dir: str, cfg: TrainConfig, private: dict | None = None
+    spark: SparkSession, data_dir: str, cfg: TrainConfig, private: dict | None = None, scaler_dir: str | None = None
 ):
-    seqs = split_sequences(spark, data_dir, cfg.seq_len, cfg.seed)
+    seqs = split_sequences(spark, data_dir, cfg.seq_len, cfg.seed, scaler_dir)
     if private:
         n = seqs["train"].count()
         q = min(1.0, cfg.batch_size / max(n, 1))
@@ -205,29 +207,40 @@ def private_training(spark: SparkSession, data_dir: str, epsilon: float = 0.5, d
     )
 
 
+def next_version(spark: SparkSession, registry: str, name: str) -> int:
+    """The version after the latest one of a model in a registry folder; 1 for its first."""
+    try:
+        versions = spark.read.parquet(f"{registry}/model_versions")
+    except AnalysisException:  # nothing is registered yet
+        return 1
+    return (versions.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0) + 1
+
+
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 2048, registry_dir: str | None = None
 ) -> DataFrame:
     """Train, pick the threshold on validation, evaluate on test with it, register the model.
 
-    Registration stores the weights and one version row under ``registry_dir``.
+    Registration adds the weights, the scaler of the model's inputs, the training
+    history and the next version's row to the tables under ``registry_dir``.
     """
     cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=epochs, batch_size=batch_size, warmup=1, patience=5)
-    result, seqs = _train_job(spark, data_dir, cfg)
+    run_id = uuid.uuid4().hex
+    registry = registry_dir or new_output_path(spark, "registry")
+    result, seqs = _train_job(spark, data_dir, cfg, scaler_dir=f"{registry}/scalers/run_id={run_id}")
     val = evaluate_weights(seqs["val"], result.weights, cfg)
     thr = val.get("threshold")
     test = cut_lineage(score(seqs["test"], result.weights, cfg.seq_len, cfg.loss).select("score", "label"))
     test_eval = metrics.evaluate_scores(test, thr)
-    run_id = uuid.uuid4().hex
-    registry = registry_dir or new_output_path(spark, "registry")
-    weights_table(spark, result.weights, run_id).write.mode("errorifexists").parquet(f"{registry}/model_tensors")
-    created = datetime.now(timezone.utc)
+    weights_table(spark, result.weights, run_id).write.mode("append").parquet(f"{registry}/model_tensors")
+    _history_frame(spark, run_id, result.history).write.mode("append").parquet(f"{registry}/run_metrics")
+    created, name = datetime.now(timezone.utc), "network_autoencoder"
     version = spark.createDataFrame(
-        [(run_id, "network-ad", "network_autoencoder", 1, created, val.get("val_f1-score"), thr)],
+        [(run_id, "network-ad", name, next_version(spark, registry, name), created, val.get("val_f1-score"), thr)],
         "run_id string, experiment string, name string, version int, created_at timestamp, val_f1 double, val_threshold double",
     )
-    version.write.mode("errorifexists").parquet(f"{registry}/model_versions")
-    _history_frame(spark, run_id, result.history).write.mode("errorifexists").parquet(f"{registry}/run_metrics")
+    # last, so that a listed version has all its parts
+    version.write.mode("append").parquet(f"{registry}/model_versions")
     return test_eval.select(
         F.lit(run_id).alias("run_id"),
         F.lit(result.best_epoch).alias("best_epoch"),
@@ -262,12 +275,14 @@ def federated_training(
     local_epochs: int = 1,
     batch_size: int = 2048,
     seed: int = 42,
+    weights_dir: str | None = None,
 ) -> DataFrame:
     """Federated averaging over clients sharded by cell; one row per round with global validation metrics.
 
     Each round every client trains from the global weights on its own
     sequences (data-parallel within the client); client weights are merged by
-    the example-weighted element-wise mean, and the best round is kept.
+    the example-weighted element-wise mean.  The best round's weights are stored
+    as a tensor table in ``weights_dir`` (a new folder by default), which its row names.
     """
     from cellguard.operators.runs import federated_average
 
@@ -300,7 +315,7 @@ def federated_training(
     train_sets = {p: cut_lineage(client_seqs(p, "train")) for p in clients}
     weights_n = {p: client_seqs(p, "val").count() for p in clients}
     global_w = ae.init_weights(seed=seed)
-    history, best = [], (-math.inf, None, -1)
+    history, best = [], (-math.inf, global_w, 0)
     for rnd in range(1, rounds + 1):
         start_w = global_w
 
@@ -327,7 +342,10 @@ def federated_training(
             best = (value, {k2: v.copy() for k2, v in global_w.items()}, rnd)
         history.append((rnd, len(clients), ev.get("val_loss"), ev.get("val_f1-score"), ev.get("val_roc_auc")))
     out = spark.createDataFrame(history, "round int, clients int, val_loss double, val_f1 double, val_auc double")
-    return out.withColumn("is_best", F.col("round") == F.lit(best[2]))
+    kept = weights_dir or new_output_path(spark, "federated_weights")
+    weights_table(spark, best[1], uuid.uuid4().hex).write.parquet(kept)
+    is_best = F.col("round") == F.lit(best[2])
+    return out.withColumn("is_best", is_best).withColumn("weights", F.when(is_best, F.lit(kept)))
 
 
 def evaluate_clients(

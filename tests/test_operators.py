@@ -273,12 +273,17 @@ def test_score_density_matches_direct_sum(spark):
             assert got[(y, i)][1] == pytest.approx(dens[i], rel=1e-9)
 
 
-def test_autoencoder_gradient_matches_finite_differences():
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+def test_autoencoder_gradient_matches_finite_differences(dropout):
     from cellguard.functions import autoencoder as ae
 
     w = ae.init_weights(n_features=3, d=8, latent=4, layers=1, seed=2)
     x = np.random.default_rng(0).normal(size=(2, 5, 3))
-    per, grads = ae.loss_and_grad(w, x, "mse", 1)
+
+    def run():
+        return ae.loss_and_grad(w, x, "mse", 1, dropout, np.random.default_rng(3))
+
+    per, grads = run()
     rng = np.random.default_rng(1)
     for name in itertools.islice(sorted(w), 0, None, 3):
         flat = w[name].reshape(-1)
@@ -286,9 +291,9 @@ def test_autoencoder_gradient_matches_finite_differences():
         eps = 1e-6
         saved = flat[j]
         flat[j] = saved + eps
-        up = ae.loss_and_grad(w, x, "mse", 1)[0].sum()
+        up = run()[0].sum()
         flat[j] = saved - eps
-        down = ae.loss_and_grad(w, x, "mse", 1)[0].sum()
+        down = run()[0].sum()
         flat[j] = saved
         numeric = (up - down) / (2 * eps)
         analytic = grads[name].sum(0).reshape(-1)[j]
@@ -632,3 +637,58 @@ def test_explanation_reports_order_cells_and_collapse_copies(spark):
     assert [ln.split(",")[0] for ln in lines[1:]] == ["ul_mcs_11", "ul_tx_3", "dl_bitrate_0"]
     assert lines[3].split(",")[1] == "1.2346"
     assert json.loads(got["json"])["weights"] == {"ul_mcs_11": 0.5, "ul_tx_3": -0.5, "dl_bitrate_0": 0.25}
+
+
+def test_default_model_has_6440_parameters():
+    from cellguard.functions import autoencoder as ae
+
+    assert ae.parameter_count(ae.init_weights()) == 6440
+
+
+def test_shared_cells_are_cut_into_runs_of_time(spark):
+    rows = [(cell, dt.datetime(2026, 1, 1, hour)) for cell in "abc" for hour in range(4)]
+    df = spark.createDataFrame(rows, "cell string, report_time timestamp")
+    got = {
+        p: {(r.cell, r.report_time.hour) for r in split.assign_clients(df, p, cells_per_client=2).collect()} for p in range(3)
+    }
+    assert got[0] == {("a", 0), ("a", 1), ("b", 2), ("b", 3)}
+    assert got[1] == {("b", 0), ("b", 1), ("c", 2), ("c", 3)}
+    assert got[2] == {("c", 0), ("c", 1), ("a", 2), ("a", 3)}
+    with pytest.raises(ValueError):
+        split.assign_clients(df, 3)
+
+
+def test_alert_digest_numbers_alerts_in_order_of_time(spark):
+    from cellguard.sources.exports import alert_digest
+
+    at = dt.datetime(2026, 1, 1, 12)
+    rows = [(at, "b", 0.75, 0.5, 5, 1), (at, "a", 0.75, 0.5, 5, None), (at - dt.timedelta(days=2), "c", 1.0, 0.5, 5, 0)]
+    df = spark.createDataFrame(rows, "alert_time timestamp, imeisv string, score double, threshold double, anomaly_count int, label int")
+    got = [r.line for r in alert_digest(df).orderBy("number").collect()]
+    assert got == [
+        "#1 2025-12-30 12:00:00 device=c score=1.0000 threshold=0.5000 count=5 truth=benign",
+        "#2 2026-01-01 12:00:00 device=a score=0.7500 threshold=0.5000 count=5 truth=unknown",
+        "#3 2026-01-01 12:00:00 device=b score=0.7500 threshold=0.5000 count=5 truth=attack",
+    ]
+
+
+def test_explanations_claim_no_verdict_that_the_request_lacks(spark):
+    from cellguard.functions import autoencoder as ae
+    from cellguard.plans.explaining import explain_sequences
+
+    x = np.random.default_rng(0).normal(size=(12, 8)).tolist()
+    rows = [(1, "a", x, True, 0.5, None), (2, "b", x, False, 0.25, None), (3, "c", x, None, None, None)]
+    schema = "msg_id long, request_id string, x array<array<double>>, is_anomaly boolean, anomaly_score double, error string"
+    found = explain_sequences(spark.createDataFrame(rows, schema), ae.init_weights())
+    starts = {r.msg_id: r.explanation_text.split(":")[0] for r in found.collect()}
+    assert starts == {1: "Anomalous sequence (score 0.5000)", 2: "Normal sequence (score 0.2500)", 3: "Sequence"}
+
+
+def test_versions_of_a_model_count_up_in_its_registry(spark, tmp_path):
+    from cellguard.plans.modeling import next_version
+
+    registry = str(tmp_path)
+    assert next_version(spark, registry, "a") == 1
+    spark.createDataFrame([("a", 1), ("a", 2)], "name string, version int").write.parquet(f"{registry}/model_versions")
+    assert next_version(spark, registry, "a") == 3
+    assert next_version(spark, registry, "b") == 1
