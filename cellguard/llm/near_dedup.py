@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -29,9 +29,13 @@ PLACES, TREES = 64, 8
 #: Most sets in a node that is compared exhaustively.
 SMALL = 256
 #: Levels that large nodes branch at a time.  What is still large after the last is
-#: a dense group of near copies.  It is compared in parts of up to 2 * SMALL sets,
+#: a dense group of near copies.  It is first compared in parts of up to 2 * SMALL sets,
 #: dealt out DEALS times in each node, which some SHARED common members hold together.
+#: Sets that this leaves apart are then compared with all others of their node.
 LEVELS, SHARED, DEALS = (1, 1, 2, 4), 16, 3
+#: In groups of more sets, the shared shingles of all pairs are counted at once,
+#: for so many shingles at a time.
+FEW, COUNTED = 32, 4096
 
 _FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 _SHIFTS = mix(_FACTORS)
@@ -181,13 +185,43 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def links_by_counts(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets of the wanted similarity, from a matrix of all pairs' shared shingles."""
+    n, sizes = len(sets), np.array([len(x) for x in sets])
+    _, shingle, met = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(met > 1, np.cumsum(met > 1) - 1, -1)[shingle]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], np.repeat(np.arange(n), sizes)[order]
+    shared = np.zeros((n, n), dtype=np.int64)
+    for first in range(0, int(column[-1]) + 1, COUNTED):
+        a, b = np.searchsorted(column, [first, first + COUNTED])
+        has = np.zeros((n, min(COUNTED, int(column[-1]) + 1 - first)), dtype=np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        shared += (has @ has.T).astype(np.int64)
+    alike = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    links, left = [], np.ones(n, dtype=bool)
+    for start in range(n):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            i = reached.pop()
+            near = np.flatnonzero(alike[i] & left).tolist()
+            left[near] = False
+            links += [(i, j) for j in near]
+            reached += near
+    return links
+
+
 def _link(percent: int, id_type: pa.DataType):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches, "group"):
             groups, members = rows["group"].to_numpy(), rows["member"].to_pylist()
             sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["hashes"].to_pylist()]
             bounds = [*np.flatnonzero(np.diff(groups, prepend=~groups[0])).tolist(), len(groups)]
-            links = [(members[a + i], members[a + j]) for a, b in zip(bounds, bounds[1:]) for i, j in links_within(sets[a:b], percent)]
+            links = []
+            for a, b in zip(bounds, bounds[1:]):
+                join = links_within if b - a <= FEW else links_by_counts
+                links += [(members[a + i], members[a + j]) for i, j in join(sets[a:b], percent)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], id_type) for k in (0, 1)], ["a", "b"])
 
     return run
@@ -199,16 +233,25 @@ def _in_company(frontier: DataFrame) -> DataFrame:
     return frontier.join(sizes, "node")
 
 
-def similar_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+def _groups(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Groups of each node's sets that may have a similar one there: ``group`` and ``member``."""
+    least = similarity - 4 * (similarity * (1 - similarity) / PLACES) ** 0.5
+    id_type = nodes.schema["member"].dataType.simpleString()
+    nodes = nodes.withColumn("name", F.xxhash64("member")).repartition("node").sortWithinPartitions("node")
+    return nodes.mapInArrow(_alike(least), f"group long, member {id_type}").distinct()
+
+
+def similar_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Groups of sets among which each may have a similar one: ``group`` and ``member``.
 
-    ``sets`` has ``member``, ``nodes`` and ``signature``, a row for each distinct set.
+    Also returns the rows of the large nodes that the trees begin with, and of
+    the dense nodes that they end with, if any: not all pairs of these are in a
+    group.  ``sets`` has ``member``, ``nodes`` and ``signature``, a row for each distinct set.
     """
     id_type = sets.schema["member"].dataType.simpleString()
-    least = similarity - 4 * (similarity * (1 - similarity) / PLACES) ** 0.5
     first = _in_company(sets.select("member", F.explode("nodes").alias("node")))
     large = stored(first.join(sets.select("member", "signature"), "member"), "nodes")
-    small = [large.where(F.col("size") <= SMALL)]
+    small, begun, dense = [large.where(F.col("size") <= SMALL)], large.where(F.col("size") > SMALL), None
     columns = ["node", "member", "signature"]
     for levels in LEVELS:
         large = large.where(F.col("size") > SMALL)
@@ -223,13 +266,53 @@ def similar_pairs(sets: DataFrame, similarity: float) -> DataFrame:
         shared = dealt < F.lit(float(SHARED << 40)) / F.col("size")
         own = F.array(*[F.pmod(F.xxhash64("node", "member", F.lit(i)), parts) + i * parts for i in range(DEALS)])
         part = F.when(shared, F.sequence(F.lit(0).cast("long"), DEALS * parts - 1)).otherwise(own)
-        dense = large.where(F.col("size") > SMALL).select("node", "member", "signature", F.explode(part).alias("part"))
-        small.append(dense.select(F.xxhash64("node", "part").alias("node"), "member", "signature", F.lit(0).cast("long").alias("size")))
+        dense = large.where(F.col("size") > SMALL)
+        dealt_out = dense.select("node", "member", "signature", F.explode(part).alias("part"))
+        small.append(dealt_out.select(F.xxhash64("node", "part").alias("node"), "member", "signature", F.lit(0).cast("long").alias("size")))
     nodes = small[0].select(*columns)
     for more in small[1:]:
         nodes = nodes.unionByName(more.select(*columns))
-    nodes = nodes.withColumn("name", F.xxhash64("member")).repartition("node").sortWithinPartitions("node")
-    return nodes.mapInArrow(_alike(least), f"group long, member {id_type}").distinct()
+    return _groups(nodes, similarity), begun, dense
+
+
+def _divided(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of the nodes that links don't hold together; ``apart`` are the sets outside a node's largest component."""
+    placed = nodes.join(found.withColumnRenamed("id", "member"), "member", "left").select("node", "member", "signature", F.coalesce("component_id", "member").alias("component"))
+    sizes = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("node").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("n_apart")
+    )
+    rows = placed.join(largest.where("n_apart > 0"), "node")
+    return stored(rows.select("node", "member", "signature", "size", "n_apart", (F.col("component") != F.col("largest")).alias("apart")), "divided-nodes")
+
+
+def _numbers(end: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), end - 1))
+
+
+def _with_hubs(divided: DataFrame, dense: DataFrame, links: DataFrame) -> DataFrame:
+    """Small nodes of the sets that are apart, each with the dense sets of their node that have the most links.
+
+    Where many copies are similar to one original only, this joins them without a comparison of all pairs.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").agg(F.count("*").alias("degree"))
+    degrees = degrees.join(dense.select("member").distinct(), "member")
+    lot = F.pmod(F.xxhash64("member"), F.lit(SHARED)).alias("lot")
+    most = F.max_by(F.struct("member", "signature", "n_apart"), F.struct("degree", "member")).alias("hub")
+    hubs = stored(divided.join(degrees, "member").groupBy("node", lot).agg(most).select("node", "hub.*"), "hubs")
+    parts = F.ceil(F.col("n_apart") / SMALL).cast("long")
+    own = divided.where("apart").join(hubs.select("node").distinct(), "node", "left_semi")
+    rows = own.select("node", "member", "signature", F.pmod(F.xxhash64("member", "node"), parts).alias("part"))
+    rows = rows.unionByName(hubs.select("node", "member", "signature", _numbers(parts).alias("part")))
+    return rows.select(F.xxhash64("node", "part").alias("node"), "member", "signature").distinct()
+
+
+def _in_blocks(divided: DataFrame) -> DataFrame:
+    """Small nodes in which each set that is apart meets every other set of its node, as pairs of blocks."""
+    high, wide = (F.ceil(F.col(size) / (2 * SMALL)).cast("long") for size in ("n_apart", "size"))
+    apart = divided.where("apart").select("node", "member", "signature", F.pmod(F.xxhash64("member", "node"), high).alias("row"), _numbers(wide).alias("column"))
+    others = divided.select("node", "member", "signature", _numbers(high).alias("row"), F.pmod(F.xxhash64("node", "member"), wide).alias("column"))
+    return apart.unionByName(others).select(F.xxhash64("node", "row", "column").alias("node"), "member", "signature").distinct()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -257,13 +340,24 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("member"), F.first("nodes").alias("nodes"), F.first("signature").alias("signature")),
         "sets",
     )
-    groups = stored(similar_pairs(sets.where("member is not null").select("member", "nodes", "signature"), similarity), "groups")
-    wanted = groups.select(F.col("member").alias("doc_id")).distinct().hint("merge")
-    full = texts.join(wanted, "doc_id").mapInArrow(_sets(width), f"member {id_type}, hashes binary")
-    gathered = groups.join(full, "member").repartition("group").sortWithinPartitions("group", "member").select("group", "member", "hashes")
-    links = gathered.mapInArrow(_link(percent, to_arrow_type(id_field)), f"a {id_type}, b {id_type}")
-    found = components(links).withColumnRenamed("id", "member")
-    placed = sets.select("set_key", "member").join(found, "member", "left").select("set_key", F.coalesce("component_id", "member").alias("component_id"))
+
+    def confirmed(groups: DataFrame) -> DataFrame:
+        """Links within each group, on the full sets."""
+        groups = stored(groups, "groups")
+        wanted = groups.select(F.col("member").alias("doc_id")).distinct().hint("merge")
+        full = texts.join(wanted, "doc_id").mapInArrow(_sets(width), f"member {id_type}, hashes binary")
+        gathered = groups.join(full, "member").repartition("group").sortWithinPartitions("group", "member").select("group", "member", "hashes")
+        return stored(gathered.mapInArrow(_link(percent, to_arrow_type(id_field)), f"a {id_type}, b {id_type}"), "confirmed-links")
+
+    groups, begun, dense = similar_pairs(sets.where("member is not null").select("member", "nodes", "signature"), similarity)
+    links = confirmed(groups)
+    found = components(links)
+    if dense is not None:
+        for nodes, regroup in (begun, lambda rows: _with_hubs(rows, dense, links)), (dense, _in_blocks):
+            divided = _divided(nodes, found)
+            if not divided.isEmpty():
+                found = components(found.toDF("a", "b").union(confirmed(_groups(regroup(divided), similarity))))
+    placed = sets.select("set_key", "member").join(found.withColumnRenamed("id", "member"), "member", "left").select("set_key", F.coalesce("component_id", "member").alias("component_id"))
     rows = signed.select("doc_id", "n_shingles", "set_key").join(placed, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

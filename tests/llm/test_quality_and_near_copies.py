@@ -58,6 +58,37 @@ def test_dense_groups_stay_together(spark, monkeypatch):
     assert sum(got[i] != want[i] for i in want) <= 2  # the trees have a recall of just under 1 here
 
 
+def test_copies_of_one_original_find_it_in_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL", 8)
+    base = [f"{WORDS[i % len(WORDS)]}{i}" for i in range(306)]
+    texts = [" ".join(base)]
+    for i in range(1000):  # six edits each, and any two copies have two places in common at most: 0.89 similar to the first text, 0.82 to each other
+        words = list(base)
+        for k in range(6):
+            words[51 * k + 3 * ((i % 17 + i // 17 % 17 * k + i // 289 * k * k) % 17) + 1] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    data = [(i, t, *[None] * 7) for i, t in enumerate(texts)]
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_copies(frame(spark, data), 3, 85).collect()}
+    assert sum(c != 0 for c in got.values()) <= 2  # the trees have a recall of just under 1
+
+
+def test_counted_links_join_the_same_sets(monkeypatch):
+    monkeypatch.setattr(near_dedup, "COUNTED", 50)
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**63, 120).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(120) < 0.93], rng.integers(0, 2**63, rng.integers(0, 9)).astype(np.uint64)])) for _ in range(80)]
+    sets += [np.array([5], dtype=np.uint64), np.array([5], dtype=np.uint64), np.array([7], dtype=np.uint64)]
+
+    def joined(links):
+        part = list(range(len(sets)))
+        for i, j in links:
+            part = [part[i] if x == part[j] else x for x in part]
+        return {tuple(k for k, x in enumerate(part) if x == y) for y in part}
+
+    for percent in (85, 88, 91):
+        assert joined(near_dedup.links_by_counts(sets, percent)) == joined(near_dedup.links_within(sets, percent))
+
+
 def test_odd_ids_keep_their_rows(spark):
     data = [(None, "a b c d", *[None] * 7), (3, "a b c d", *[None] * 7), (3, "a b c d", *[None] * 7), (None, None, *[None] * 7), (None, "z", *[None] * 7)]
     got = sorted((tuple(r) for r in near_dedup.near_copies(frame(spark, data), 3, 85).collect()), key=str)
