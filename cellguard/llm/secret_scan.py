@@ -11,8 +11,8 @@ from math import inf, log10
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellguard.llm.token_counts import frequent_parts
 from cellguard.session import ship_package, table
 
 
@@ -31,6 +31,9 @@ CONTEXT = re.compile(
 KINDS = ("assign", "access", "hex", "guess")
 #: A value that takes 10 to this power guesses or more is a secret.
 HARD = 10.0
+#: A guesser knows so many of the corpus's words at most, each from so many different texts at least.
+WORDS, LEAST_TEXTS = 50_000, 5
+WORD = re.compile(r"[^\W\d_]{3,}")
 
 #: Words that people put into passwords, most common first.
 COMMON = (
@@ -116,10 +119,20 @@ def _scanner(ranks: Broadcast):
     return scan
 
 
+def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each text, without the values after a credential's name."""
+    for batch in batches:
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        words = [sorted(set(WORD.findall(CONTEXT.sub(" ", text).lower()))) for text in texts]
+        yield pa.RecordBatch.from_arrays([batch.column("text_hash"), pa.array(words, pa.list_(pa.string()))], ["text_hash", "words"])
+
+
 def word_ranks(docs: DataFrame) -> dict[str, int]:
-    """Ranks of words that a guesser tries first: common password words, then the corpus's frequent words."""
-    words = [re.sub(r"[\W\d_]+", "", part).lower() for part in frequent_parts(docs)]
-    return {word: i for i, word in enumerate(dict.fromkeys([*COMMON, *(w for w in words if len(w) > 2)]), 1)}
+    """Ranks of words that a guesser tries first: common password words, then the corpus's by the number of different texts."""
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(_words, "text_hash long, words array<string>")
+    counts = texts.dropDuplicates(["text_hash"]).select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    words = [r["word"] for r in counts.where(F.col("n") >= LEAST_TEXTS).orderBy(F.desc("n"), "word").limit(WORDS).collect()]
+    return {word: i for i, word in enumerate(dict.fromkeys([*COMMON, *words]), 1)}
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
