@@ -9,6 +9,7 @@ checkpoint and output folders, a query resumes where it stopped.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +18,25 @@ from pyspark.sql import functions as F
 from cellguard.functions.errors import column_of, reconstruction_error
 from cellguard.operators import metrics
 from cellguard.operators.model import load_weights, reconstruct
-from cellguard.operators.sequences import cut_sequences, network_time_index
+from cellguard.operators.sequences import network_time_index
 from cellguard.plans.explaining import explain_sequences
-from cellguard.plans.modeling import served_model
 from cellguard.plans.network import fit_scaler
 from cellguard.plans.prepare import raw_telemetry
+from cellguard.plans.serving import Model, load_model, served_model
 from cellguard.schema import INPUT_FEATURES, TIME
 from cellguard.session import new_output_path, table
 from cellguard.sources.messages import decode_explain_requests, decode_tick_payloads, encode_ticks as encode
 from cellguard.streaming import alerts as alert_ops
+from cellguard.streaming.sequences import changed_sequences, disk_state
 from cellguard.streaming.ticks import (
-    AVERAGE_COLUMNS,
     TICK_FEED_SCHEMA,
     decoded_rows,
+    first_deliveries,
     latest_rows,
     read_topic,
     run_to_table,
     tick_averages,
+    tick_sums,
 )
 
 EXPLAIN_SCHEMA = "msg_id bigint, request_id string, payload string, received_at timestamp"
@@ -63,8 +66,7 @@ def decode_ticks(spark: SparkSession, data_dir: str, base: str | None = None) ->
     message delivered several times, however late, the rows with the smallest id count.
     """
     out, ckpt = _paths(spark, "decode_ticks", base)
-    rows = decoded_rows(tick_stream(spark, data_dir), dedup_delay=None)
-    run_to_table(rows.drop("received_at"), out, ckpt)
+    run_to_table(decoded_rows(tick_stream(spark, data_dir)), out, ckpt)
     bad = decode_tick_payloads(tick_stream(spark, data_dir)).where(F.col("bad")).select("msg_id", "payload")
     run_to_table(bad, out + "_quarantine", ckpt + "_quarantine")
     stored = spark.read.parquet(out)
@@ -72,20 +74,12 @@ def decode_ticks(spark: SparkSession, data_dir: str, base: str | None = None) ->
     return stored.join(first, ["_digest", "msg_id"], "left_semi").drop("_digest")
 
 
-def preprocess_to_table(spark: SparkSession, data_dir: str, base: str | None, watermark: str) -> str:
-    """Two queries: decode and de-duplicate messages into device rows, then average them per tick.
-
-    Each has its own watermark (arrival time for re-deliveries, event time for
-    ticks), which is why they are separate queries joined by the rows table.
-    """
-    root = base or new_output_path(spark, "ticks")
-    rows_dir, rows_ckpt = os.path.join(root, "rows"), os.path.join(root, "rows_checkpoint")
-    rows = decoded_rows(tick_stream(spark, data_dir), dedup_delay=REPLAY_DELAY, columns=AVERAGE_COLUMNS)
-    run_to_table(rows.drop("received_at"), rows_dir, rows_ckpt)
-    schema = spark.read.parquet(rows_dir).schema
-    out, ckpt = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    run_to_table(tick_averages(spark.readStream.schema(schema).parquet(rows_dir), watermark), out, ckpt, mode="update")
-    return out
+def tick_sums_stream(spark: SparkSession, data_dir: str, root: str, labelled: bool = True) -> DataFrame:
+    """Store the new messages' partial ticks, each message once; returns the stored table as a stream."""
+    out = os.path.join(root, "sums")
+    with disk_state(spark):
+        run_to_table(tick_sums(first_deliveries(tick_stream(spark, data_dir)), labelled), out, os.path.join(root, "sums_checkpoint"))
+    return spark.readStream.schema(spark.read.parquet(out).schema).parquet(out)
 
 
 def stream_preprocess(
@@ -96,32 +90,42 @@ def stream_preprocess(
     ``watermark`` is how late a message may be against those of earlier runs;
     raise it where messages come later than that.
     """
-    out = preprocess_to_table(spark, data_dir, base, watermark)
+    root = base or new_output_path(spark, "ticks")
+    ticks = tick_averages(tick_sums_stream(spark, data_dir, root), watermark)
+    out = run_to_table(ticks, os.path.join(root, "out"), os.path.join(root, "checkpoint"), mode="update")
     return latest_rows(spark, out, [TIME]).select(TIME, "devices", *INPUT_FEATURES, "attack")
 
 
-def stream_sequences(
-    spark: SparkSession, data_dir: str, base: str | None = None, seq_len: int = 12, watermark: str = REPLAY_DELAY
-) -> DataFrame:
-    """One sequence per streamed tick once ``seq_len`` are buffered, labelled by its last tick.
+def sequences_to_table(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    seq_len: int = 12,
+    change: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    labelled: bool = True,
+) -> str:
+    """Cut the new messages' sequences from the kept series and store them, each changed by ``change``.
 
-    The checkpointed tick table is the state: a restart adds the new ticks to it,
-    and sequences are cut from it, so none is lost, repeated or held back.
+    A run reads new messages only.  A late one changes the sequences that hold its tick.
     """
-    ticks = latest_rows(spark, preprocess_to_table(spark, data_dir, base, watermark), [TIME])
-    found = cut_sequences(network_time_index(ticks), seq_len, label_at="last")
-    return found.withColumn("window_id", F.col("window_id") + seq_len - 1)
+    sums = tick_sums_stream(spark, data_dir, root, labelled)
+    with disk_state(spark, partitions=1):  # one series, of one tick a second at most
+        return run_to_table(changed_sequences(sums, seq_len), os.path.join(root, "out"), os.path.join(root, "checkpoint"), "update", change)
 
 
-def new_sequences_to_table(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Append the sequences that end in a tick without a stored one; returns the table's folder."""
-    found, out = stream_sequences(spark, data_dir, os.path.join(root, "ticks")), os.path.join(root, "sequences")
-    try:
-        found = found.join(spark.read.parquet(out).select("end_ts"), "end_ts", "left_anti").select(*found.columns)
-    except AnalysisException:  # the first run
-        pass
-    found.write.mode("append").parquet(out)
-    return out
+def numbered_sequences(spark: SparkSession, stored: str, seq_len: int = 12) -> DataFrame:
+    """The newest version of each stored sequence; ``window_id`` is the number of its last tick, from 0."""
+    found = network_time_index(latest_rows(spark, stored, ["end_ts"]), time_col="end_ts")
+    return found.select((F.col("time_idx") + seq_len - 1).alias("window_id"), *[c for c in found.columns if c != "time_idx"])
+
+
+def stream_sequences(spark: SparkSession, data_dir: str, base: str | None = None, seq_len: int = 12) -> DataFrame:
+    """One sequence per streamed tick once ``seq_len`` are there, labelled by its last tick.
+
+    The series is checkpointed state: a restart goes on with it, and late messages count in full.
+    """
+    root = base or new_output_path(spark, "sequences")
+    return numbered_sequences(spark, sequences_to_table(spark, data_dir, root, seq_len), seq_len)
 
 
 def live_baseline_scores(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -145,62 +149,41 @@ def live_baseline_scores(spark: SparkSession, data_dir: str, base: str | None =
     return seqs.select("window_id", "end_ts", (total / (F.size("x") * len(INPUT_FEATURES))).alias("score"), "label")
 
 
-def tick_scaler(spark: SparkSession, data_dir: str) -> list[tuple[float, float]]:
-    """Mean and scale of each model input over the benign ticks, which also scale the training data."""
-    return [(r["mean"], r["scale"]) for r in fit_scaler(spark, data_dir).collect()]
-
-
-def detect(
-    seqs: DataFrame, weights: dict, threshold: float, scaler: list[tuple[float, float]], seq_len: int = 12, loss: str = "l1"
-) -> DataFrame:
+def detect(seqs: DataFrame, model: Model, threshold: float | None = None, seq_len: int = 12, loss: str = "l1") -> DataFrame:
     """Score and flag sequences of raw inputs (served rule: ``score > threshold``).
 
-    The model sees standardized inputs, as in training; the result keeps the raw ones.
+    The model sees inputs scaled as in its training; the result keeps the raw ones.
     """
-    step = lambda values: F.array(*[(values[i] - mean) / scale for i, (mean, scale) in enumerate(scaler)])
-    scaled = seqs.withColumn("_raw", F.col("x")).withColumn("x", F.transform("x", step))
-    rec = reconstruct(scaled, weights, seq_len)
+    threshold = model.threshold if threshold is None else threshold
+    rec = reconstruct(seqs.withColumn("_raw", F.col("x")).withColumn("x", model.scaled(F.col("x"))), model.weights, seq_len)
     scored = rec.withColumn("score", reconstruction_error("x", "x_hat", loss)).drop("x", "x_hat").withColumnRenamed("_raw", "x")
     return metrics.flag_anomalies(scored, threshold, "serve").withColumn("threshold", F.lit(threshold))
 
 
 def stream_detect(
-    spark: SparkSession, data_dir: str, base: str | None = None, threshold_table: str | None = None
+    spark: SparkSession, data_dir: str, base: str | None = None, threshold_table: str | None = None, registry: str | None = None
 ) -> DataFrame:
     """Score the sequence stream with the served model; the threshold is re-read every micro-batch.
 
     ``threshold_table`` names a one-row Parquet table with a ``threshold``
     column that operators may replace while the query runs; without it the
-    served model's threshold applies.
+    served model's threshold applies.  ``registry`` is the folder of the model's
+    tables and scaler, if not ``data_dir``.  Reports without a label are scored too.
     """
     root = base or new_output_path(spark, "detect")
-    seq_dir = new_sequences_to_table(spark, data_dir, os.path.join(root, "seq"))
-    run_id, default_threshold = served_model(spark, data_dir)
-    weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
-    scaler = tick_scaler(spark, data_dir)
-    out = os.path.join(root, "scored")
+    model = load_model(spark, data_dir, registry, None if registry else os.path.join(root, "scalers"))
 
-    def score_batch(batch: DataFrame, epoch: int) -> None:
-        thr = default_threshold
+    def scored(batch: DataFrame) -> DataFrame:
+        threshold = None
         if threshold_table:
             try:
                 row = spark.read.parquet(threshold_table).first()
-                thr = float(row["threshold"]) if row else thr
+                threshold = float(row["threshold"]) if row else None
             except AnalysisException:  # nobody has set one yet
                 pass
-        detect(batch, weights, thr, scaler).drop("x").withColumn("_epoch", F.lit(int(epoch))).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(out)
-
-    seqs = spark.readStream.schema(spark.read.parquet(seq_dir).schema).parquet(seq_dir)
-    q = (
-        seqs.writeStream.option("checkpointLocation", os.path.join(root, "scored_checkpoint"))
-        .foreachBatch(score_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(out).drop("_epoch")
+        return detect(batch, model, threshold).drop("x")
+
+    return numbered_sequences(spark, sequences_to_table(spark, data_dir, root, change=scored, labelled=False))
 
 
 def alerts_stream_to_table(spark: SparkSession, scored_dir: str, root: str) -> str:
@@ -221,7 +204,7 @@ def live_detection(spark: SparkSession, data_dir: str, base: str | None = None)
     """
     root = base or new_output_path(spark, "live_detection")
     scored = stream_detect(spark, data_dir, os.path.join(root, "detect"))
-    alerts_dir = alerts_stream_to_table(spark, os.path.join(root, "detect", "scored"), root)
+    alerts_dir = alerts_stream_to_table(spark, os.path.join(root, "detect", "out"), root)
     alerts = spark.read.parquet(alerts_dir).select(F.col("alert_time").alias("end_ts"), F.lit(True).alias("alert"))
     return scored.join(alerts, on="end_ts", how="left").select(
         "window_id", "end_ts", "score", "threshold", "is_anomaly", "label", F.coalesce("alert", F.lit(False)).alias("alert")
@@ -231,29 +214,32 @@ def live_detection(spark: SparkSession, data_dir: str, base: str | None = None)
 def alert_records(spark: SparkSession, data_dir: str, base: str | None = None, threshold: float = 0.5) -> DataFrame:
     """Alert documents for the debounced alerts of the live chain (default decision threshold 0.5)."""
     root = base or new_output_path(spark, "alerts")
-    run_id, _ = served_model(spark, data_dir)
-    weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
-    scored = detect(stream_sequences(spark, data_dir, os.path.join(root, "ticks")), weights, threshold, tick_scaler(spark, data_dir))
+    model = load_model(spark, data_dir, scalers_dir=os.path.join(root, "scalers"))
+    scored = detect(stream_sequences(spark, data_dir, root), model, threshold)
     anomalies = scored.where("is_anomaly").select(F.lit("network").alias("imeisv"), F.col("end_ts").alias(TIME))
-    alerts = alert_ops.debounce_alerts(anomalies)
-    return alert_documents(scored, alerts)
+    sums = spark.read.parquet(os.path.join(root, "sums"))
+    return alert_documents(scored, alert_ops.debounce_alerts(anomalies), sums)
 
 
-def alert_documents(scored: DataFrame, alerts: DataFrame) -> DataFrame:
+def alert_documents(scored: DataFrame, alerts: DataFrame, sums: DataFrame) -> DataFrame:
     """One alert record per alert, carrying the alerting sequence as its source message.
 
-    The id is a hash of device and event time, so replays produce the same ids.
+    The id is a hash of device and event time, so replays produce the same ids.  The
+    cell is that of the device with the highest uplink rate in the sequence's last
+    tick, from the partial ticks ``sums``.
     """
     feats = F.map_from_arrays(
         F.array(*[F.lit(f) for f in INPUT_FEATURES]),
         F.array(*[column_of("x", j) for j in range(len(INPUT_FEATURES))]),
     )
-    j = alerts.join(scored.withColumnRenamed("end_ts", "alert_time"), on="alert_time", how="inner")
-    message = F.to_json(F.struct(F.col("imeisv").alias("device_id"), F.col("alert_time").alias("timestamp"), feats.alias("features")))
+    times = sums.join(alerts.select(F.col("alert_time").alias(TIME)), TIME, "left_semi")
+    cells = times.groupBy(F.col(TIME).alias("alert_time")).agg(F.max("busiest")["cell"].alias("cell"))
+    j = alerts.join(scored.withColumnRenamed("end_ts", "alert_time"), on="alert_time", how="inner").join(cells, "alert_time", "left")
+    message = F.to_json(F.struct(F.col("imeisv").alias("device_id"), "cell", F.col("alert_time").alias("timestamp"), feats.alias("features")))
     return j.select(
         F.sha2(F.concat_ws("|", "imeisv", F.col("alert_time").cast("string")), 256).alias("alert_id"),
         F.col("imeisv").alias("device_id"),
-        F.lit(None).cast("string").alias("cell"),
+        "cell",
         feats.alias("feature_values"),
         F.col("alert_time").alias("timestamp"),
         F.col("score").alias("reconstruction_error"),

@@ -24,59 +24,38 @@ from cellguard.operators import clean, metrics, runs, split
 from cellguard.operators.model import load_weights, reconstruct, score, weights_table
 from cellguard.operators.sequences import cut_sequences, network_time_index
 from cellguard.operators.training import TrainConfig, evaluate_weights, noise_for_epsilon, train
-from cellguard.plans.network import network_sequences
-from cellguard.plans.prepare import cleaned_telemetry
+from cellguard.plans.prepare import cleaned_telemetry, raw_telemetry
+from cellguard.plans.serving import load_model, served_model, telemetry_sequences
 from cellguard.schema import CELL, LABEL, TIME
 from cellguard.session import cut_lineage, new_output_path, table
 
 MODEL_SEQ_LEN = 12
 
 
-def served_model(spark: SparkSession, data_dir: str, name: str | None = None) -> tuple[str, float]:
-    """(run_id, threshold) of the model to serve: the named model, else the latest champion.
-
-    The champion table has one row per model name, a registry-sized result.
-    """
-    versions = table(spark, data_dir, "model_versions")
-    champs = runs.champion_models(versions).join(
-        versions.select("run_id", "created_at"), on="run_id", how="left"
-    )
-    if name:
-        champs = champs.where(F.col("name") == name)
-    best = champs.orderBy(F.col("is_champion").desc(), F.col("created_at").desc(), F.col("name")).first()
-    if best is None:
-        raise ValueError("no registered model")
-    return best["run_id"], float(best["threshold"])
-
-
-def default_run(spark: SparkSession, data_dir: str) -> str:
-    """The first stored model by run id (used when no registry is consulted)."""
-    return table(spark, data_dir, "model_tensors").agg(F.min("run_id")).first()[0]
-
-
 def reconstruct_sequences(
-    spark: SparkSession, data_dir: str, run_id: str | None = None, seq_len: int = MODEL_SEQ_LEN, num_heads: int = 1
+    spark: SparkSession, data_dir: str, registry: str | None = None, seq_len: int = MODEL_SEQ_LEN, num_heads: int = 1
 ) -> DataFrame:
-    """Every network sequence with the stored model's reconstruction."""
-    run_id = run_id or default_run(spark, data_dir)
-    weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
-    seqs = network_sequences(spark, data_dir, seq_len=seq_len)
-    rec = reconstruct(seqs, weights, seq_len, num_heads=num_heads)
+    """Every network sequence, scaled as for the served model, with that model's reconstruction."""
+    model = load_model(spark, data_dir, registry)
+    seqs = telemetry_sequences(raw_telemetry(spark, data_dir), seq_len).withColumn("x", model.scaled(F.col("x")))
+    rec = reconstruct(seqs, model.weights, seq_len, num_heads=num_heads)
     return rec.select("window_id", "end_ts", "x", "x_hat", "label")
 
 
 def predict_anomalies(
-    spark: SparkSession, data_dir: str, seq_len: int = MODEL_SEQ_LEN, loss: str = "l1", num_heads: int = 1
+    spark: SparkSession, data_dir: str, registry: str | None = None, seq_len: int = MODEL_SEQ_LEN, loss: str = "l1", num_heads: int = 1
 ) -> DataFrame:
-    """Telemetry in; sequences with score, served flag (score > threshold) and label out."""
-    run_id, threshold = served_model(spark, data_dir)
-    weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
-    seqs = network_sequences(spark, data_dir, seq_len=seq_len)
-    scored = score(seqs, weights, seq_len, loss, num_heads=num_heads)
-    flagged = metrics.flag_anomalies(scored, threshold, "serve")
+    """Telemetry in, labelled or not; sequences with score, served flag (score > threshold) and label out.
+
+    ``registry`` is the folder of the model's tables and scaler, if not ``data_dir``.
+    """
+    model = load_model(spark, data_dir, registry)
+    seqs = telemetry_sequences(raw_telemetry(spark, data_dir), seq_len).withColumn("x", model.scaled(F.col("x")))
+    scored = score(seqs, model.weights, seq_len, loss, num_heads=num_heads)
+    flagged = metrics.flag_anomalies(scored, model.threshold, "serve")
     return flagged.select(
-        "window_id", "end_ts", "score", F.lit(threshold).alias("threshold"), "is_anomaly", "label",
-        F.lit(run_id).alias("run_id"),
+        "window_id", "end_ts", "score", F.lit(model.threshold).alias("threshold"), "is_anomaly", "label",
+        F.lit(model.run_id).alias("run_id"),
     )
 
 
@@ -210,7 +189,7 @@ def private_training(spark: SparkSession, data_dir: str, epsilon: float = 0.5, d
 def next_version(spark: SparkSession, registry: str, name: str) -> int:
     """The version after the latest one of a model in a registry folder; 1 for its first."""
     try:
-        versions = spark.read.parquet(f"{registry}/model_versions")
+        versions = table(spark, registry, "model_versions")
     except AnalysisException:  # nothing is registered yet
         return 1
     return (versions.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0) + 1
@@ -232,15 +211,15 @@ def train_and_evaluate(
     thr = val.get("threshold")
     test = cut_lineage(score(seqs["test"], result.weights, cfg.seq_len, cfg.loss).select("score", "label"))
     test_eval = metrics.evaluate_scores(test, thr)
-    weights_table(spark, result.weights, run_id).write.mode("append").parquet(f"{registry}/model_tensors")
-    _history_frame(spark, run_id, result.history).write.mode("append").parquet(f"{registry}/run_metrics")
+    weights_table(spark, result.weights, run_id).write.mode("append").parquet(f"{registry}/model_tensors.parquet")
+    _history_frame(spark, run_id, result.history).write.mode("append").parquet(f"{registry}/run_metrics.parquet")
     created, name = datetime.now(timezone.utc), "network_autoencoder"
     version = spark.createDataFrame(
         [(run_id, "network-ad", name, next_version(spark, registry, name), created, val.get("val_f1-score"), thr)],
         "run_id string, experiment string, name string, version int, created_at timestamp, val_f1 double, val_threshold double",
     )
     # last, so that a listed version has all its parts
-    version.write.mode("append").parquet(f"{registry}/model_versions")
+    version.write.mode("append").parquet(f"{registry}/model_versions.parquet")
     return test_eval.select(
         F.lit(run_id).alias("run_id"),
         F.lit(result.best_epoch).alias("best_epoch"),
@@ -349,26 +328,32 @@ def federated_training(
 
 
 def evaluate_clients(
-    spark: SparkSession, data_dir: str, n_clients: int = 3, run_id: str | None = None, seed: int = 42
+    spark: SparkSession, data_dir: str, n_clients: int = 3, registry: str | None = None, seed: int = 42
 ) -> DataFrame:
-    """The stored global model on each client's own test rows, merged by example count, plus a global row."""
-    run_id = run_id or default_run(spark, data_dir)
-    weights = load_weights(table(spark, data_dir, "model_tensors"), run_id)
+    """The served model on each client's own test rows, merged by example count, plus a global row.
+
+    One threshold serves all clients: the best on the validation rows of all, or the
+    model's own where those have one class only.
+    """
+    model = load_model(spark, data_dir, registry)
     rows = cleaned_telemetry(spark, data_dir)
     rows = clean.known_devices(rows, table(spark, data_dir, "devices"))
     rows = cut_lineage(split.stratified_split(rows, seed=seed))
     ranked_cells, n_cells = split.ranked_keys(rows)
     ranked_cells = cut_lineage(ranked_cells)
-    train_rows = clean.benign_only(rows.where(F.col("split") == "train"))
-    scaler = agg.fit_scaler_wide(agg.aggregate_by_time(train_rows))
+
+    def scores(part: DataFrame) -> DataFrame:
+        """Scores of the sequences of some rows, stored because every metric reads them."""
+        seqs = cut_sequences(network_time_index(agg.aggregate_by_time(part)), MODEL_SEQ_LEN)
+        return cut_lineage(score(seqs.withColumn("x", model.scaled(F.col("x"))), model.weights, MODEL_SEQ_LEN).select("score", "label"))
+
+    best = metrics.optimal_threshold(scores(rows.where(F.col("split") == "val"))).first()
+    threshold = best["threshold"] if best and best["threshold"] is not None else model.threshold
     per_client = None
     for p in range(min(n_clients, n_cells)):
         mine = split.client_keys(ranked_cells, p, n_clients)
         r = rows.where(F.col("split") == "test").join(mine, on=CELL, how="left_semi")
-        seqs = cut_sequences(network_time_index(agg.apply_scaler(agg.aggregate_by_time(r), scaler)), MODEL_SEQ_LEN)
-        # every metric reads the scores: run the model once per client and store the result
-        scored = cut_lineage(score(seqs, weights, MODEL_SEQ_LEN).select("score", "label"))
-        ev = metrics.evaluate_scores(scored).select(F.lit(p).alias("client_id"), "*")
+        ev = metrics.evaluate_scores(scores(r), threshold).select(F.lit(p).alias("client_id"), "*")
         per_client = ev if per_client is None else per_client.unionByName(ev)
     long = per_client.select(
         F.lit(1).alias("round"),

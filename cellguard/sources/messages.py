@@ -86,6 +86,11 @@ def explode_ticks(
     with their offset honoured.
     """
     good = decoded.where(~F.col("bad") & (F.col("_n") > 0))
+    return good.select(F.col(id_col), *keep, F.inline(device_rows(columns)))
+
+
+def device_rows(columns: Sequence[tuple[str, str]]) -> Column:
+    """The device elements of a good decoded message as an array of structs."""
 
     def element(name: str, dtype: str, j: Column) -> Column:
         v = F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), j + 1)
@@ -93,11 +98,10 @@ def explode_ticks(
             return F.to_timestamp(v).alias(name)
         return v.try_cast(dtype).alias(name)
 
-    rows = F.transform(
+    return F.transform(
         F.sequence(F.lit(0), F.col("_n") - 1),
         lambda j: F.struct(j.alias("pos"), *[element(n, t, j) for n, t in columns]),
     )
-    return good.select(F.col(id_col), *keep, F.inline(rows))
 
 
 def decode_ticks(messages: DataFrame, payload: str = "payload", id_col: str = "msg_id") -> DataFrame:

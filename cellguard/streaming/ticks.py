@@ -14,15 +14,18 @@ ticks are written by one query and read as a stream by the next.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellguard.schema import DECLARED_TYPES, INPUT_FEATURES, LABEL, TIME
-from cellguard.sources.messages import TICK_COLUMNS, decode_tick_payloads, explode_ticks
+from cellguard.schema import CELL, DECLARED_TYPES, INPUT_FEATURES, LABEL, TIME
+from cellguard.sources.messages import TICK_COLUMNS, decode_tick_payloads, device_rows, explode_ticks
 
-# Columns the tick averages need from a message.
+# Columns the tick averages need from a message, and the cell that alerts name.
 AVERAGE_COLUMNS: list[tuple[str, str]] = [(c, DECLARED_TYPES[c]) for c in (TIME, *INPUT_FEATURES, LABEL)]
+PARTIAL_COLUMNS = [*AVERAGE_COLUMNS, (CELL, DECLARED_TYPES[CELL])]
 
 TICK_FEED_SCHEMA = "msg_id bigint, topic_partition int, msg_key string, payload string, received_at timestamp"
 
@@ -40,51 +43,65 @@ def read_topic(spark: SparkSession, folder: str, name: str, schema: str, max_fil
     return reader.load(os.path.join(folder, f"{name[:-1]}[{name[-1]}]"))
 
 
-def decoded_rows(messages: DataFrame, dedup_delay: str | None = "45 minutes", columns=None) -> DataFrame:
-    """Device rows of good tick messages; a payload re-delivered within ``dedup_delay`` counts once.
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each payload once, however late it is delivered again.
 
-    Re-deliveries carry new message ids, so duplicates are found by payload
-    digest within the watermark of the arrival time.  The row keeps the id of
-    the first delivery seen, which is its smallest id when ids grow with arrival.
-    Without a delay, a stream keeps every delivery, with the digest as ``_digest``.
+    Re-deliveries carry new message ids, so they are found by payload digest.  The
+    state has one digest a message for ever; run the stream with ``disk_state``.
     """
+    return messages.withColumn("_digest", F.sha2("payload", 256)).dropDuplicates(["_digest"])
+
+
+def decoded_rows(messages: DataFrame, columns=TICK_COLUMNS) -> DataFrame:
+    """Device rows of every good tick message, with the payload's digest as ``_digest``."""
     staged = messages.withColumn("_digest", F.sha2("payload", 256))
-    keep = ("received_at",)
-    if messages.isStreaming and dedup_delay is None:
-        keep = ("received_at", "_digest")
-    elif messages.isStreaming:
-        staged = staged.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["_digest"])
-    else:
-        first = staged.groupBy("_digest").agg(F.min("msg_id").alias("msg_id"))
-        staged = staged.join(first, on=["_digest", "msg_id"], how="left_semi")
-    cols = columns if columns is not None else TICK_COLUMNS
-    return explode_ticks(decode_tick_payloads(staged), columns=cols, keep=keep)
+    return explode_ticks(decode_tick_payloads(staged), columns=columns, keep=("_digest",))
 
 
-def tick_averages(rows: DataFrame, watermark: str = "30 seconds") -> DataFrame:
-    """Per event time: devices, mean of each model input and max label.
+def tick_sums(messages: DataFrame, labelled: bool = True) -> DataFrame:
+    """Partial ticks: per message and event time the devices, the sum of each model input and the max label.
 
-    Rows with a missing time, input or label are dropped first.  On a stream
-    the watermark bounds the state and decides when a tick is final.
+    ``busiest`` has the highest uplink rate of a device, with its cell.
+    Device rows with a missing time or input, or label if ``labelled``, are dropped
+    first.  A message shrinks to one row where it is decoded, so no device row is shuffled.
     """
-    need = [TIME, *INPUT_FEATURES, LABEL]
-    clean = rows.dropna(how="any", subset=need)
-    if rows.isStreaming:
-        clean = clean.withWatermark(TIME, watermark)
-    return clean.groupBy(TIME).agg(
-        F.count(F.lit(1)).alias("devices"),
-        *[F.avg(f).alias(f) for f in INPUT_FEATURES],
-        F.max(LABEL).alias(LABEL),
-    )
-
-
-def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "append") -> str:
+    whole = lambda r: reduce(Column.__and__, [r[c].isNotNull() for c, _ in AVERAGE_COLUMNS if labelled or c != LABEL] + [~F.isnan(r[f]) for f in INPUT_FEATURES])
+    decoded = decode_tick_payloads(messages).where(~F.col("bad") & (F.col("_n") > 0))
+    rows = decoded.select(device_rows(PARTIAL_COLUMNS).alias("rows")).select(F.filter("rows", whole).alias("rows"))
+
+    def tick(time: Column) -> Column:
+        own = F.filter("rows", lambda r: r[TIME] == time)
+        total = lambda f: F.aggregate(own, F.lit(0.0), lambda acc, r: acc + r[f])
+        label = F.array_max(F.transform(own, lambda r: r[LABEL]))
+        busiest = F.array_max(F.transform(own, lambda r: F.struct(r["ul_bitrate"].alias("rate"), r[CELL].alias("cell"))))
+        sums = [total(f).alias(f) for f in INPUT_FEATURES]
+        return F.struct(time.alias(TIME), F.size(own).cast("long").alias("devices"), *sums, label.alias(LABEL), busiest.alias("busiest"))
+
+    times = F.array_distinct(F.transform("rows", lambda r: r[TIME]))
+    return rows.select(F.inline(F.transform(times, tick)))
+
+
+def tick_averages(sums: DataFrame, watermark: str = "30 seconds") -> DataFrame:
+    """Per event time: devices, mean of each model input and max label, from partial ticks.
+
+    On a stream the watermark bounds the state and decides when a tick is final.
+    """
+    if sums.isStreaming:
+        sums = sums.withWatermark(TIME, watermark)
+    devices = F.sum("devices")
+    return sums.groupBy(TIME).agg(devices.alias("devices"), *[(F.sum(f) / devices).alias(f) for f in INPUT_FEATURES], F.max(LABEL).alias(LABEL))
+
+
+def run_to_table(
+    stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "append", change: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> str:
     """Run a streaming query until its available input is drained, storing its output under ``out_dir``.
 
     ``append`` writes Parquet files.  ``update`` and ``complete`` go through
     ``foreachBatch``: each micro-batch is stored in its own ``_epoch`` partition,
     overwritten if the batch is replayed after a failure, so a restart never
-    duplicates output; :func:`latest_rows` reads the newest row per key.
+    duplicates output; :func:`latest_rows` reads the newest row per key.  What they
+    store of each micro-batch is ``change(batch)``.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if mode == "append":
@@ -92,7 +109,7 @@ def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "
     else:
         def write(batch: DataFrame, epoch: int) -> None:
             (
-                batch.withColumn("_epoch", F.lit(int(epoch)))
+                change(batch).withColumn("_epoch", F.lit(int(epoch)))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("_epoch")

@@ -689,6 +689,6 @@ def test_versions_of_a_model_count_up_in_its_registry(spark, tmp_path):
 
     registry = str(tmp_path)
     assert next_version(spark, registry, "a") == 1
-    spark.createDataFrame([("a", 1), ("a", 2)], "name string, version int").write.parquet(f"{registry}/model_versions")
+    spark.createDataFrame([("a", 1), ("a", 2)], "name string, version int").write.parquet(f"{registry}/model_versions.parquet")
     assert next_version(spark, registry, "a") == 3
     assert next_version(spark, registry, "b") == 1
