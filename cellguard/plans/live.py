@@ -31,7 +31,6 @@ from cellguard.streaming.sequences import changed_sequences, disk_state
 from cellguard.streaming.ticks import (
     TICK_FEED_SCHEMA,
     decoded_rows,
-    first_deliveries,
     latest_rows,
     read_topic,
     run_to_table,
@@ -78,7 +77,7 @@ def tick_sums_stream(spark: SparkSession, data_dir: str, root: str, labelled: bo
     """Store the new messages' partial ticks, each message once; returns the stored table as a stream."""
     out = os.path.join(root, "sums")
     with disk_state(spark):
-        run_to_table(tick_sums(first_deliveries(tick_stream(spark, data_dir)), labelled), out, os.path.join(root, "sums_checkpoint"))
+        run_to_table(tick_sums(tick_stream(spark, data_dir), labelled), out, os.path.join(root, "sums_checkpoint"))
     return spark.readStream.schema(spark.read.parquet(out).schema).parquet(out)
 
 

@@ -8,17 +8,18 @@ holds this tick comes out again; the newest version of a sequence counts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from cellguard.schema import INPUT_FEATURES, LABEL, TIME
-from cellguard.session import ship_package
 
 CHUNK_US = 600 * 1_000_000
 #: What a tick's row in the state starts with; the sums of its inputs follow.
@@ -96,7 +97,8 @@ def changed_sequences(sums: DataFrame, seq_len: int) -> DataFrame:
     input.  Output: ``end_ts, x, label``, labelled by the last tick.  Run it in update
     mode with :func:`disk_state`; of rows with one ``end_ts``, the newest counts.
     """
-    ship_package(sums.sparkSession)
+    # Spark sets state functions up in a process of its own that doesn't get shipped packages.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = sums.select(
         F.lit("network").alias("series"), F.unix_micros(TIME).alias("time"), "devices", F.col(LABEL).alias("label"), *INPUT_FEATURES
     )
@@ -112,7 +114,10 @@ def disk_state(spark: SparkSession, partitions: int | None = None):
 
     A query that resumes from a checkpoint keeps the settings it began with.
     """
-    wanted = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     if partitions:
         wanted["spark.sql.shuffle.partitions"] = str(partitions)
     before = {key: spark.conf.get(key, None) for key in wanted}

@@ -63,11 +63,13 @@ def tick_sums(messages: DataFrame, labelled: bool = True) -> DataFrame:
 
     ``busiest`` has the highest uplink rate of a device, with its cell.
     Device rows with a missing time or input, or label if ``labelled``, are dropped
-    first.  A message shrinks to one row where it is decoded, so no device row is shuffled.
+    first.  A payload counts once, however late it is delivered again: the state has a
+    digest of each.  A message shrinks to one row where it is decoded, so no device row is shuffled.
     """
     whole = lambda r: reduce(Column.__and__, [r[c].isNotNull() for c, _ in AVERAGE_COLUMNS if labelled or c != LABEL] + [~F.isnan(r[f]) for f in INPUT_FEATURES])
     decoded = decode_tick_payloads(messages).where(~F.col("bad") & (F.col("_n") > 0))
-    rows = decoded.select(device_rows(PARTIAL_COLUMNS).alias("rows")).select(F.filter("rows", whole).alias("rows"))
+    rows = decoded.select(F.sha2("payload", 256).alias("_digest"), device_rows(PARTIAL_COLUMNS).alias("rows"))
+    rows = rows.select("_digest", F.filter("rows", whole).alias("rows"))
 
     def tick(time: Column) -> Column:
         own = F.filter("rows", lambda r: r[TIME] == time)
@@ -78,7 +80,7 @@ def tick_sums(messages: DataFrame, labelled: bool = True) -> DataFrame:
         return F.struct(time.alias(TIME), F.size(own).cast("long").alias("devices"), *sums, label.alias(LABEL), busiest.alias("busiest"))
 
     times = F.array_distinct(F.transform("rows", lambda r: r[TIME]))
-    return rows.select(F.inline(F.transform(times, tick)))
+    return rows.select("_digest", F.inline(F.transform(times, tick))).dropDuplicates(["_digest", TIME]).drop("_digest")
 
 
 def tick_averages(sums: DataFrame, watermark: str = "30 seconds") -> DataFrame:
