@@ -1,22 +1,28 @@
 """Splitting, sharding and sampling of rows.
 
 Every random choice is derived from a seeded hash of the row, so reruns over the
-same input agree and no step depends on task scheduling.  Ranks inside a group
-use the bucketed index of :mod:`cellguard.operators.ordering`, so a group holding
-a third of all rows is still numbered by many tasks.
+same input agree and no step depends on task scheduling.  To cut a group at a rank,
+the hash at that rank is found from counts: first per range of hashes, then per
+hash in the one range that holds the cut.  Each row is then compared with that
+hash where it lies, so no rows are sorted and a large group is no hot spot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellguard.operators.ordering import dense_index, join_null_safe, quantile_bucket, running_sums, sampled_bucket, time_bucket
+from cellguard.operators.ordering import dense_index, quantile_bucket, running_sums, sampled_bucket, time_bucket
 from cellguard.schema import CELL, DEVICE, LABEL, TIME
+from cellguard.session import cut_lineage
 
-HASH_BUCKET_BITS = 10
+#: About so many rows lie in the range of hashes that is searched for a cut.
+RANGE_ROWS = 1000
+#: Most groups whose sizes or cuts are broadcast, about 100 bytes each.
+BROADCAST_GROUPS = 500_000
 
 
 def seeded_hash(df: DataFrame, seed: int, cols: Sequence[str] | None = None) -> Column:
@@ -25,13 +31,60 @@ def seeded_hash(df: DataFrame, seed: int, cols: Sequence[str] | None = None) ->
     return F.xxhash64(F.lit(int(seed)), *[F.col(f"`{c}`") for c in use])
 
 
-def _hash_rank(df: DataFrame, keys: Sequence[str], seed: int, out: str) -> DataFrame:
-    """Rank rows 0.. within ``keys`` in seeded-hash order (identical rows tie)."""
-    h = seeded_hash(df, seed)
-    with_h = df.withColumn("_h", h)
-    bucket = F.shiftrightunsigned(F.col("_h"), 64 - HASH_BUCKET_BITS)
-    ranked = dense_index(with_h, [F.col("_h")], keys=keys, bucket=bucket, out=out)
-    return ranked.drop("_h")
+def _beside(rows: DataFrame, small: DataFrame, n: int, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table of ``n`` short rows to ``rows``, without a sort at any size."""
+    return rows.join(F.broadcast(small) if n <= BROADCAST_GROUPS else small.hint("shuffle_hash"), list(keys), how)
+
+
+def hash_cuts(hashed: DataFrame, cuts: Callable[[Column], list[Column]]) -> DataFrame:
+    """The hashes at which each group ``_s`` of a table of hashes ``_h`` is cut.
+
+    ``cuts`` turns the size of a group into ascending ranks.  Returns ``_s`` and
+    ``_cuts``: for each rank that some row has, the hash ``value`` of that row, how many
+    ``equal`` ones there are, and how many of these (``before``) still come before the cut.
+    """
+    sizes = cut_lineage(hashed.groupBy("_s").agg(F.count("*").alias("_n")))
+    n_groups = sizes.count()
+    bits = F.greatest(F.ceil(F.log2(F.col("_n") / RANGE_ROWS)), F.lit(0)).cast("int")
+    sized = _beside(hashed, sizes.withColumn("_bits", bits), n_groups, ["_s"])
+    ranged = sized.withColumn("_range", F.when(F.col("_bits") == 0, 0).otherwise(F.expr("shiftright(_h, 64 - _bits)")))
+
+    def holding(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """Rows of ``counts`` with the number of hashes before them in their group."""
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+
+    per_range = holding(ranged.groupBy("_s", "_n", "_range").agg(F.count("*").alias("_rows")), ["_s"], "_range")
+    inside = (F.col("_cut") >= F.col("_before")) & (F.col("_cut") < F.col("_before") + F.col("_rows"))
+    ranks = F.array(*[c.cast("long") for c in cuts(F.col("_n"))])
+    wanted = per_range.select("_s", "_range", "_rows", "_before", F.explode(ranks).alias("_cut")).where(inside)
+    wanted = cut_lineage(wanted.select("_s", "_range", (F.col("_cut") - F.col("_before")).alias("_cut")))
+    chosen = _beside(ranged, wanted.select("_s", "_range").distinct(), wanted.count(), ["_s", "_range"])
+    per_hash = holding(chosen.groupBy("_s", "_range", "_h").agg(F.count("*").alias("_rows")), ["_s", "_range"], "_h")
+    found = per_hash.join(wanted, ["_s", "_range"]).where(inside)
+    cut = F.struct(F.col("_h").alias("value"), F.col("_rows").alias("equal"), (F.col("_cut") - F.col("_before")).alias("before"))
+    return found.groupBy("_s").agg(F.collect_list(cut).alias("_cuts"))
+
+
+def part_by_hash(df: DataFrame, keys: Sequence[str], cuts: Callable[[Column], list[Column]], seed: int, out: str) -> DataFrame:
+    """Cut each group of rows at given ranks of a seeded hash; ``out`` is the number of the part, from 0.
+
+    Equal rows are cut too: they are counted, and each is given its own place.
+    """
+    hashed = df.select("*", F.struct(*[F.col(k) for k in keys]).alias("_s"), seeded_hash(df, seed).alias("_h"))
+    found = cut_lineage(hash_cuts(cut_lineage(hashed.select("_s", "_h")), cuts))
+    rows = _beside(hashed, found, found.count(), ["_s"], "left")
+
+    def part(place: Column) -> Column:
+        passed = F.filter("_cuts", lambda c: (F.col("_h") > c["value"]) | ((F.col("_h") == c["value"]) & (place >= c["before"])))
+        return F.coalesce(F.size(passed), F.lit(0)).alias(out)
+
+    tied = F.coalesce(F.exists("_cuts", lambda c: (F.col("_h") == c["value"]) & (c["equal"] > 1)), F.lit(False))
+    if found.where(F.exists("_cuts", lambda c: c["equal"] > 1)).isEmpty():
+        return rows.select(*df.columns, part(F.lit(0)))
+    copies = rows.where(tied).groupBy(*df.columns, "_h", "_cuts").agg(F.count("*").alias("_n"))
+    copies = copies.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("_place"))
+    return rows.where(~tied).select(*df.columns, part(F.lit(0))).unionByName(copies.select(*df.columns, part(F.col("_place"))))
 
 
 def stratified_split(
@@ -44,26 +97,15 @@ def stratified_split(
 ) -> DataFrame:
     """Give every row one split; each stratum's shares are exact to within one row.
 
-    Within a stratum of ``n`` rows, rows are ranked by a seeded hash and the
-    rank cut at the rounded cumulative fractions.  A null stratum value forms a
+    Within a stratum of ``n`` rows, the order of a seeded hash is cut at the rounded
+    cumulative fractions.  A null stratum value forms a
     stratum of its own.
     """
     if len(fractions) != len(names) or abs(sum(fractions) - 1.0) > 1e-9:
         raise ValueError("fractions must match names and sum to 1")
-    keys = [f"_s{i}" for i in range(len(strata))]
-    staged = df.select("*", *[F.col(s).alias(k) for s, k in zip(strata, keys)])
-    ranked = _hash_rank(staged, keys, seed, "_rank")
-    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    joined = join_null_safe(ranked, sizes, keys)
-    label = F.lit(names[-1])
-    cum = 0.0
-    cuts = []
-    for frac in fractions[:-1]:
-        cum += frac
-        cuts.append(F.floor(F.col("_n") * F.lit(cum) + F.lit(0.5)))
-    for name, cut in reversed(list(zip(names[:-1], cuts))):
-        label = F.when(F.col("_rank") < cut, F.lit(name)).otherwise(label)
-    return joined.select(*df.columns, label.alias(out))
+    shares = list(accumulate(fractions[:-1]))
+    parts = part_by_hash(df, strata, lambda n: [F.floor(n * F.lit(share) + F.lit(0.5)) for share in shares], seed, "_part")
+    return parts.select(*df.columns, F.element_at(F.array(*map(F.lit, names)), F.col("_part") + 1).alias(out))
 
 
 def key_positions(values: DataFrame, key: str, n: int) -> DataFrame:
@@ -142,12 +184,9 @@ def sample_rows(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
 def balanced_sample(df: DataFrame, label: str = LABEL, seed: int = 42) -> DataFrame:
     """``min(attack, benign)`` rows of each class, drawn by a seeded hash."""
     rows = df.where(F.col(label).isin(0, 1))
-    ranked = _hash_rank(rows, [label], seed, "_rank")
-    counts = rows.agg(
-        F.count_if(F.col(label) == 0).alias("_b"), F.count_if(F.col(label) == 1).alias("_a")
-    )
-    joined = ranked.crossJoin(F.broadcast(counts))
-    return joined.where(F.col("_rank") < F.least("_a", "_b")).select(*df.columns)
+    counts = rows.agg(F.count_if(F.col(label) == 0).alias("benign"), F.count_if(F.col(label) == 1).alias("attack")).first()
+    parts = part_by_hash(rows, [label], lambda n: [F.lit(min(counts))], seed, "_part")
+    return parts.where("_part = 0").select(*df.columns)
 
 
 def earliest_rows(rows: DataFrame, n: int, time_col: str, ties: Sequence[Column]) -> DataFrame:

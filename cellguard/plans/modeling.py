@@ -135,10 +135,10 @@ def _train_job(
 
 
 def train_autoencoder(
-    spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 2048, lr: float = 1e-3, seed: int = 42
+    spark: SparkSession, data_dir: str, epochs: int = 100, patience: int = 3, lr: float = 1e-3, seed: int = 42
 ) -> DataFrame:
-    """Data-parallel training; returns the best weights as a tensor table with the best epoch."""
-    cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=epochs, batch_size=batch_size, lr=lr, seed=seed, warmup=1, patience=5)
+    """Data-parallel training until it stops helping; returns the best weights as a tensor table with the best epoch."""
+    cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=epochs, lr=lr, seed=seed, warmup=1, patience=patience)
     result, _ = _train_job(spark, data_dir, cfg)
     run_id = uuid.uuid4().hex
     return weights_table(spark, result.weights, run_id).withColumn("best_epoch", F.lit(result.best_epoch))
@@ -196,14 +196,14 @@ def next_version(spark: SparkSession, registry: str, name: str) -> int:
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 2048, registry_dir: str | None = None
+    spark: SparkSession, data_dir: str, epochs: int = 100, patience: int = 3, registry_dir: str | None = None
 ) -> DataFrame:
     """Train, pick the threshold on validation, evaluate on test with it, register the model.
 
     Registration adds the weights, the scaler of the model's inputs, the training
     history and the next version's row to the tables under ``registry_dir``.
     """
-    cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=epochs, batch_size=batch_size, warmup=1, patience=5)
+    cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=epochs, warmup=1, patience=patience)
     run_id = uuid.uuid4().hex
     registry = registry_dir or new_output_path(spark, "registry")
     result, seqs = _train_job(spark, data_dir, cfg, scaler_dir=f"{registry}/scalers/run_id={run_id}")
@@ -252,7 +252,6 @@ def federated_training(
     n_clients: int = 3,
     rounds: int = 2,
     local_epochs: int = 1,
-    batch_size: int = 2048,
     seed: int = 42,
     weights_dir: str | None = None,
 ) -> DataFrame:
@@ -265,7 +264,7 @@ def federated_training(
     """
     from cellguard.operators.runs import federated_average
 
-    cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=local_epochs, batch_size=batch_size, seed=seed, warmup=0, patience=10**6)
+    cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=local_epochs, seed=seed, warmup=0, patience=10**6)
     rows = cleaned_telemetry(spark, data_dir)
     rows = clean.known_devices(rows, table(spark, data_dir, "devices"))
     rows = cut_lineage(split.stratified_split(rows, seed=seed))
