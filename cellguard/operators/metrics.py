@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellguard.operators.ordering import BUCKET, dense_index, quantile_bucket, running_sums
+from cellguard.operators.ordering import BUCKET, dense_index, range_bucket, running_sums
+from cellguard.session import cut_lineage
 
 SEVERITY_BANDS = ((50.0, "danger"), (20.0, "warning"))
 
@@ -163,9 +164,9 @@ def score_counts(scores: DataFrame, score: str = "score", label: str = "label")
     )
 
 
-def _cumulative(counts: DataFrame, buckets: int) -> DataFrame:
+def _cumulative(counts: DataFrame, range_rows: int) -> DataFrame:
     """Distinct scores, descending, with inclusive running ``tp``/``fp`` and 1-based ``rank``."""
-    bucketed = quantile_bucket(counts, "score", buckets).withColumn("_qb", F.col(BUCKET))
+    bucketed = range_bucket(counts, "score", range_rows).withColumn("_qb", F.col(BUCKET))
     return running_sums(
         bucketed,
         [F.col("score").desc()],
@@ -174,10 +175,10 @@ def _cumulative(counts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def roc_points(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
+def roc_points(scores: DataFrame, score: str = "score", label: str = "label", range_rows: int = 100_000) -> DataFrame:
     """All ROC points (one per distinct score) with counts, rates and totals."""
-    counts = score_counts(scores, score, label)
-    cum = _cumulative(counts, buckets)
+    counts = cut_lineage(score_counts(scores, score, label))  # so that the scores are computed once
+    cum = _cumulative(counts, range_rows)
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("n_scores"))
     return cum.crossJoin(F.broadcast(totals)).select(
         "score",
@@ -195,9 +196,9 @@ def roc_points(scores: DataFrame, score: str = "score", label: str = "label", bu
     )
 
 
-def roc_auc(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
+def roc_auc(scores: DataFrame, score: str = "score", label: str = "label", range_rows: int = 100_000) -> DataFrame:
     """Exact ROC area (Mann-Whitney, ties count one half); null if a class is absent."""
-    pts = roc_points(scores, score, label, buckets)
+    pts = roc_points(scores, score, label, range_rows)
     above = F.col("tp") - F.col("pos")
     area = F.sum(F.col("neg").cast("double") * (above.cast("double") + F.col("pos") / F.lit(2.0)))
     return pts.groupBy().agg(
@@ -205,14 +206,14 @@ def roc_auc(scores: DataFrame, score: str = "score", label: str = "label", bucke
     ).select(F.when(F.col("auc").isNotNull(), F.col("auc")).alias("auc"))
 
 
-def roc_curve(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
+def roc_curve(scores: DataFrame, score: str = "score", label: str = "label", range_rows: int = 100_000) -> DataFrame:
     """ROC points from (0, 0, +inf) down the distinct scores, collinear interior points removed.
 
     A point's step in is its own (positives, negatives) count and its step out is
     the next lower score's, so a point is dropped exactly when those two counts
     agree; the last point always stays.
     """
-    pts = roc_points(scores, score, label, buckets)
+    pts = roc_points(scores, score, label, range_rows)
     nxt = pts.select((F.col("rank") - 1).alias("rank"), F.col("pos").alias("_pn"), F.col("neg").alias("_nn"))
     joined = pts.join(nxt, on="rank", how="left")
     keep = (F.col("rank") == F.col("n_scores")) | (F.col("pos") != F.col("_pn")) | (F.col("neg") != F.col("_nn"))
@@ -234,9 +235,9 @@ def roc_curve(scores: DataFrame, score: str = "score", label: str = "label", buc
     return origin.unionByName(curve).orderBy("point_idx")
 
 
-def optimal_threshold(scores: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
+def optimal_threshold(scores: DataFrame, score: str = "score", label: str = "label", range_rows: int = 100_000) -> DataFrame:
     """The score closest to the ROC corner (0, 1); ties go to the highest score."""
-    pts = roc_points(scores, score, label, buckets)
+    pts = roc_points(scores, score, label, range_rows)
     dist = F.sqrt(F.pow(F.col("fpr"), 2) + F.pow(F.lit(1.0) - F.col("tpr"), 2))
     cand = pts.select("score", "fpr", "tpr", dist.alias("distance")).where(F.col("distance").isNotNull())
     best = cand.agg(
@@ -257,7 +258,7 @@ def evaluate_scores(
     threshold: float | None = None,
     score: str = "score",
     label: str = "label",
-    buckets: int = 1024,
+    range_rows: int = 100_000,
 ) -> DataFrame:
     """One row: AUC, mean score, macro precision / recall / F1, support, threshold.
 
@@ -265,7 +266,7 @@ def evaluate_scores(
     With one class only there is no such threshold; it is null and no row is predicted.
     All figures come from the counts per distinct score, in one pass.
     """
-    pts = roc_points(scores.where(F.col(score).isNotNull()), score, label, buckets)
+    pts = roc_points(scores.where(F.col(score).isNotNull()), score, label, range_rows)
     pos, neg, both = F.col("pos"), F.col("neg"), F.col("pos") + F.col("neg")
     if threshold is None:
         distance = F.sqrt(F.pow("fpr", F.lit(2)) + F.pow(1 - F.col("tpr"), F.lit(2)))

@@ -1,7 +1,7 @@
 """Global ranks and running sums without a single-partition window.
 
 A window with no partition key runs in one task.  Instead, rows are cut into
-ordered buckets (a time range, or a score quantile range), each bucket is summed,
+ordered buckets (a time range, or a range of scores), each bucket is summed,
 the small per-bucket table is prefix-summed, and its offsets are joined back to a
 window that is partitioned by bucket.  The per-bucket table has one row per
 bucket (per key), so it is small wherever the bucket width is sensible; Spark's
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellguard.session import cut_lineage
+
 BUCKET = "_bucket"
 
 
@@ -34,18 +36,16 @@ def time_bucket(ts: str | Column, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def quantile_bucket(df: DataFrame, value: str, buckets: int = 1024, rows: int = 100_000) -> DataFrame:
-    """Attach ``_bucket``: the number of approximate ``value`` quantiles below the value.
+def range_bucket(df: DataFrame, value: str, rows: int = 100_000) -> DataFrame:
+    """Attach ``_bucket``: the number of the range of ``value`` that a row lies in, with about ``rows`` rows each.
 
-    There is a bucket for every ``rows`` rows, up to ``buckets``.  The boundaries
-    are computed once, here, so every use of the result agrees on them.
+    The ranges are those of a range partitioner, so there are as many as the table
+    needs.  The result is stored, so that every use of it agrees on them.
     """
-    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    found = df.agg(F.percentile_approx(value, probs, 10_000).alias("bounds"), F.count("*").alias("n")).first()
-    step = buckets // min(buckets, 1 + found["n"] // rows)
-    bounds = dict.fromkeys((found["bounds"] or [])[step - 1 :: step])
-    passed = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(value))) if bounds else F.lit(0)
-    return df.withColumn(BUCKET, passed.cast("bigint"))
+    ranges = 1 + df.count() // rows
+    if ranges == 1:
+        return df.withColumn(BUCKET, F.lit(0).cast("bigint"))
+    return cut_lineage(df.repartitionByRange(ranges, value).withColumn(BUCKET, F.spark_partition_id().cast("bigint")))
 
 
 def sampled_bucket(df: DataFrame, value: str, n: int, buckets: int = 64, sample: int = 10_000, seed: int = 42) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 THRESHOLD_PRIORITY = ("global_test_threshold", "val_threshold", "test_threshold", "threshold")
@@ -74,6 +74,12 @@ def early_stopping(
     )
 
 
+def decision_threshold(versions: DataFrame, priority: Sequence[str] = THRESHOLD_PRIORITY) -> Column:
+    """A version's first threshold that is set, in order of ``priority``."""
+    present = [F.col(c) for c in priority if c in versions.columns]
+    return F.coalesce(*present, F.lit(DEFAULT_THRESHOLD)).cast("double")
+
+
 def champion_models(versions: DataFrame, priority: Sequence[str] = THRESHOLD_PRIORITY) -> DataFrame:
     """Per model name, the version to serve and its decision threshold.
 
@@ -88,9 +94,7 @@ def champion_models(versions: DataFrame, priority: Sequence[str] = THRESHOLD_PRI
     marked = versions.withColumn(
         "is_champion", F.col("val_f1").isNotNull() & (prev.isNull() | (F.col("val_f1") >= prev))
     )
-    present = [c for c in priority if c in versions.columns]
-    thr = F.coalesce(*[F.col(c) for c in present], F.lit(DEFAULT_THRESHOLD))
-    marked = marked.withColumn("threshold", thr.cast("double"))
+    marked = marked.withColumn("threshold", decision_threshold(versions, priority))
     pick = F.struct(
         F.col("is_champion").cast("int").alias("c"),
         F.when(F.col("is_champion"), F.col("created_at")).alias("t"),

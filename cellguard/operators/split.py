@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellguard.operators.ordering import dense_index, quantile_bucket, running_sums, sampled_bucket, time_bucket
+from cellguard.operators.ordering import dense_index, range_bucket, running_sums, sampled_bucket, time_bucket
 from cellguard.schema import CELL, DEVICE, LABEL, TIME
 from cellguard.session import cut_lineage
 
@@ -162,7 +162,7 @@ def assign_clients(
     ).withColumn("_run", F.pmod(F.col("_pos") - F.lit(client_id), F.lit(n)))
     rows = df.join(F.broadcast(wanted), on=key, how="inner")
     if k > 1:
-        timed = quantile_bucket(rows.withColumn("_at", F.unix_micros(time_col)), "_at")
+        timed = range_bucket(rows.withColumn("_at", F.unix_micros(time_col)), "_at")
         idx = dense_index(timed, [F.col(time_col)], keys=[key], out="_i")
         sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         idx = idx.join(sizes, on=key)

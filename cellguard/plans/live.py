@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellguard.functions.errors import column_of, reconstruction_error
-from cellguard.operators import metrics
+from cellguard.operators import metrics, runs
 from cellguard.operators.model import load_weights, reconstruct
 from cellguard.operators.sequences import network_time_index
 from cellguard.plans.explaining import explain_sequences
 from cellguard.plans.network import fit_scaler
 from cellguard.plans.prepare import raw_telemetry
-from cellguard.plans.serving import Model, load_model, served_model
+from cellguard.plans.serving import Model, load_model, model_scaler, served_model
 from cellguard.schema import INPUT_FEATURES, TIME
-from cellguard.session import new_output_path, table
+from cellguard.session import cut_lineage, new_output_path, table
 from cellguard.sources.messages import decode_explain_requests, decode_tick_payloads, encode_ticks as encode
 from cellguard.streaming import alerts as alert_ops
 from cellguard.streaming.sequences import changed_sequences, disk_state
@@ -185,6 +185,37 @@ def stream_detect(
     return numbered_sequences(spark, sequences_to_table(spark, data_dir, root, change=scored, labelled=False))
 
 
+def compared_versions(versions: DataFrame, tensors: DataFrame) -> DataFrame:
+    """Per model name, the version that is served and the newest one (often the same), if their weights are stored."""
+    served = runs.champion_models(versions).select("name", "run_id", F.lit(True).alias("serving"))
+    newest = versions.groupBy("name").agg(F.max_by("run_id", F.struct("version", "created_at")).alias("run_id"))
+    both = served.unionByName(newest.withColumn("serving", F.lit(False))).groupBy("name", "run_id").agg(F.max("serving").alias("serving"))
+    details = versions.select("name", "run_id", F.col("version").cast("int").alias("version"), runs.decision_threshold(versions).alias("threshold"))
+    return both.join(details, ["name", "run_id"]).join(tensors, "run_id", "left_semi")
+
+
+def compare_models(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """How the served and the newest version of each model do on the same live feed.
+
+    Each model gets the scaler stored with it under ``base``.  A model has one row, with
+    the mean score, the share of flagged sequences and the ROC area (null without both
+    classes).  The loop runs over the registry: two models a name at most.
+    """
+    root = base or new_output_path(spark, "comparison")
+    seqs = cut_lineage(stream_sequences(spark, data_dir, os.path.join(root, "feed")))
+    tensors, rows = table(spark, data_dir, "model_tensors"), []
+    for r in [] if seqs.isEmpty() else compared_versions(table(spark, data_dir, "model_versions"), tensors).collect():
+        scaler = model_scaler(spark, r["run_id"], os.path.join(root, "scalers"), data_dir)
+        model = Model(r["run_id"], r["threshold"], load_weights(tensors, r["run_id"]), scaler)
+        scored = cut_lineage(detect(seqs, model).select("score", "is_anomaly", "label"))
+        found = scored.agg(F.count("*"), F.avg("score"), F.avg(F.col("is_anomaly").cast("int"))).first()
+        rows.append((r["name"], r["version"], r["run_id"], r["serving"], r["threshold"], *found, metrics.roc_auc(scored).first()["auc"]))
+    return spark.createDataFrame(
+        rows,
+        "name string, version int, run_id string, serving boolean, threshold double, sequences bigint, mean_score double, flagged_share double, auc double",
+    )
+
+
 def alerts_stream_to_table(spark: SparkSession, scored_dir: str, root: str) -> str:
     """Third query of the chain: debounce the scored stream's anomalies with checkpointed state."""
     schema = spark.read.parquet(scored_dir).schema
@@ -249,6 +280,35 @@ def alert_documents(scored: DataFrame, alerts: DataFrame, sums: DataFrame) -> Da
     )
 
 
+def cell_alerts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Debounced alerts from the detector's stored scores as they arrive, each with the cell to look at.
+
+    A report is an anomaly if its score is above its threshold; of those of one device
+    and time, the highest score counts, then the smallest id.  Each micro-batch works
+    out the alerts of its own devices anew from their stored anomalies, so a report
+    counts however late it comes.  ``alert_id`` is a digest of device and time.
+    """
+    root = base or new_output_path(spark, "cell_alerts")
+    anomalies, out = os.path.join(root, "anomalies"), os.path.join(root, "out")
+    reports = read_topic(spark, data_dir, "scored_reports.parquet", table(spark, data_dir, "scored_reports").schema)
+    flagged = reports.where(F.col("score").isNotNull() & ~F.isnan("score") & (F.col("score") > F.col("threshold")))
+    run_to_table(flagged.select("imeisv", TIME, "cell", "score", "threshold", "score_id"), anomalies, os.path.join(root, "anomalies_checkpoint"))
+    stored = spark.read.parquet(anomalies)
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        """All alerts of the devices in a batch."""
+        rows = stored.join(batch.select("imeisv").distinct(), "imeisv", "left_semi")
+        best = F.max_by(F.struct("cell", "score", "threshold"), F.struct("score", -F.col("score_id")))
+        at = rows.groupBy("imeisv", F.col(TIME).alias("alert_time")).agg(best.alias("best")).select("imeisv", "alert_time", "best.*")
+        found = alert_ops.debounce_alerts(rows).join(at, ["imeisv", "alert_time"])
+        return found.withColumn("alert_id", F.sha2(F.concat_ws("|", "imeisv", F.unix_micros("alert_time")), 256))
+
+    arrived = spark.readStream.schema(stored.schema).parquet(anomalies)
+    run_to_table(arrived, out, os.path.join(root, "checkpoint"), mode="update", change=alerts)
+    columns = ["alert_id", "imeisv", "alert_time", "cell", "score", "threshold", "anomaly_count", "window_seconds"]
+    return latest_rows(spark, out, ["imeisv"]).select(*columns)
+
+
 def stream_explain(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Answer the explanation topic: importances, per-step error, top features, summary per request id."""
     out, ckpt = _paths(spark, "explain", base)

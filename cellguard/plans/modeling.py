@@ -59,10 +59,8 @@ def predict_anomalies(
     )
 
 
-def split_sequences(
-    spark: SparkSession, data_dir: str, seq_len: int = MODEL_SEQ_LEN, seed: int = 42, scaler_dir: str | None = None
-) -> dict[str, DataFrame]:
-    """Network sequences per split: ``train`` (benign rows only), ``val`` and ``test``.
+def split_ticks(spark: SparkSession, data_dir: str, seed: int = 42, scaler_dir: str | None = None) -> dict[str, DataFrame]:
+    """Scaled and numbered network ticks per split: ``train`` (benign rows only), ``val`` and ``test``.
 
     Rows are cleaned, restricted to registered devices and split 80/10/10; the
     split rows are checkpointed once and every later pass reads that copy.  The
@@ -80,11 +78,14 @@ def split_sequences(
     path = scaler_dir or new_output_path(spark, "scalers")
     agg.save_scaler(agg.scaler_to_long(scaler), path)
     stored = agg.scaler_to_wide(spark.read.parquet(path))
-    out = {}
-    for name, t in ticks.items():
-        scaled = agg.apply_scaler(t, stored)
-        out[name] = cut_sequences(network_time_index(scaled), seq_len)
-    return out
+    return {name: network_time_index(agg.apply_scaler(t, stored)) for name, t in ticks.items()}
+
+
+def split_sequences(
+    spark: SparkSession, data_dir: str, seq_len: int = MODEL_SEQ_LEN, seed: int = 42, scaler_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Network sequences per split, from :func:`split_ticks`."""
+    return {name: cut_sequences(ticks, seq_len) for name, ticks in split_ticks(spark, data_dir, seed, scaler_dir).items()}
 
 
 def balanced_report(scored: DataFrame, threshold: float) -> DataFrame:

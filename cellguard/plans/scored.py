@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellguard.operators import metrics
-from cellguard.operators.ordering import quantile_bucket, running_sums
+from cellguard.operators.ordering import range_bucket, running_sums
 from cellguard.operators.split import earliest_rows
 from cellguard.plans.prepare import not_nan_sql
 from cellguard.schema import CELL, DEVICE, TIME
@@ -120,7 +120,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     positive, negative = F.count_if(F.col("attack") == 1), F.count_if(F.col("attack") == 0)
     counts = rows.groupBy("day", "score").agg(positive.alias("pos"), negative.alias("neg"))
     sums = running_sums(
-        quantile_bucket(counts, "score"), [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}, keys=["day"], descending_buckets=True
+        range_bucket(counts, "score"), [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}, keys=["day"], descending_buckets=True
     )
     days = rows.groupBy("day").agg(positive.alias("p"), negative.alias("n"))
     fpr, missed = F.col("fp") / F.col("n"), 1 - F.col("tp") / F.col("p")

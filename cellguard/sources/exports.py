@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellguard.operators.ordering import dense_index, quantile_bucket
+from cellguard.operators.ordering import dense_index, range_bucket
 
 # Fixed fields of an exported threat event: not shared beyond the organisation,
 # medium threat level, analysis ongoing.
@@ -74,7 +74,7 @@ def alert_digest(alerts: DataFrame) -> DataFrame:
     ``anomaly_count`` and ``label``.  Alerts are numbered in buckets of time whose
     bounds follow their count, so numbering never gathers all of them in one task.
     """
-    timed = quantile_bucket(alerts.withColumn("_at", F.unix_micros("alert_time")), "_at")
+    timed = range_bucket(alerts.withColumn("_at", F.unix_micros("alert_time")), "_at")
     numbered = dense_index(timed, [F.col("alert_time"), F.col("imeisv")], out="_n")
     label = F.when(F.col("label") == 1, F.lit("attack")).when(F.col("label") == 0, F.lit("benign")).otherwise(F.lit("unknown"))
     line = F.format_string(

@@ -92,3 +92,36 @@ def test_baseline_score_is_the_mean_scaled_distance(spark, data_root):
         i = r["window_id"]
         assert r["end_ts"] == ticks[i]["report_time"] and r["label"] == ticks[i]["attack"]
         assert r["score"] == pytest.approx(sum(steps[i - 11 : i + 1]) / 12)
+
+
+def test_models_are_compared_on_one_feed(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = live.compare_models(spark, folder).collect()
+    assert got and sum(r["serving"] for r in got) == len({r["name"] for r in got})
+    scored = live.stream_detect(spark, folder).toPandas()
+    run_id = live.served_model(spark, folder)[0]
+    row = next(r for r in got if r["run_id"] == run_id)
+    assert row["sequences"] == len(scored)
+    assert row["mean_score"] == pytest.approx(scored["score"].mean())
+    assert row["flagged_share"] == pytest.approx((scored["score"] > row["threshold"]).mean())
+
+
+def test_cell_alerts_follow_the_rule_however_late_reports_come(spark, data_root, tmp_path):
+    rows = [r.asDict() for r in spark.read.parquet(os.path.join(data_root, "sf0.001", "scored_reports.parquet")).collect()]
+    best, parts = {}, tmp_path / "parts"
+    for r in rows:
+        if r["score"] is not None and r["score"] > r["threshold"]:  # never true for NaN
+            key = (r["imeisv"], r["report_time"])
+            best[key] = max(best.get(key, (-1, 0, "", 0)), (r["score"], -r["score_id"], r["cell"], r["threshold"]))
+    want, kept = {}, {}
+    for device, at in sorted(best):
+        kept[device] = [t for t in kept.get(device, []) if (at - t).total_seconds() < 300] + [at]
+        if len(kept[device]) == 5:
+            want[device, at], kept[device] = best[device, at], []
+    schema = spark.read.parquet(os.path.join(data_root, "sf0.001", "scored_reports.parquet")).schema
+    for part in (0, 1):  # every third report comes in a second run
+        chosen = [r for r in rows if (r["score_id"] % 3 == 0) == bool(part)]
+        spark.createDataFrame(chosen, schema).coalesce(1).write.mode("append").parquet(str(parts / "scored_reports.parquet"))
+        got = live.cell_alerts(spark, str(parts), str(tmp_path / "alerts")).collect()
+    assert {(r["imeisv"], r["alert_time"]): (r["score"], r["cell"], r["threshold"]) for r in got} == {k: (v[0], v[2], v[3]) for k, v in want.items()}
+    assert len(got) == len(want) > 0 and len({r["alert_id"] for r in got}) == len(got)

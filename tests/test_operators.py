@@ -100,7 +100,7 @@ def _scored(n: int = 240, seed: int = 5):
 def test_roc_auc_equals_pairwise_count(spark):
     rows = _scored()
     df = spark.createDataFrame(rows, "score double, label int")
-    got = metrics.roc_auc(df, buckets=4).first()["auc"]
+    got = metrics.roc_auc(df, range_rows=3).first()["auc"]
     pos = [s for s, y in rows if y == 1]
     neg = [s for s, y in rows if y == 0]
     wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
@@ -117,7 +117,7 @@ def test_roc_curve_drops_only_collinear_interior_points(spark):
     df = spark.createDataFrame(rows, "score double, label int")
     got = [
         (r["point_idx"], r["threshold"], r["fpr"], r["tpr"])
-        for r in metrics.roc_curve(df, buckets=3).orderBy("point_idx").collect()
+        for r in metrics.roc_curve(df, range_rows=4).orderBy("point_idx").collect()
     ]
     P = sum(y for _, y in rows)
     N = len(rows) - P
@@ -141,7 +141,7 @@ def test_roc_curve_drops_only_collinear_interior_points(spark):
 def test_optimal_threshold_is_closest_to_corner(spark):
     rows = _scored(seed=13)
     df = spark.createDataFrame(rows, "score double, label int")
-    got = metrics.optimal_threshold(df, buckets=5).first()
+    got = metrics.optimal_threshold(df, range_rows=2).first()
     P = sum(y for _, y in rows)
     N = len(rows) - P
     best = None
@@ -450,6 +450,7 @@ def test_topics_are_read_from_a_file_or_a_folder(spark, tmp_path):
 def test_live_scores_equal_scores_of_scaled_sequences(spark):
     from cellguard.functions import autoencoder as ae
     from cellguard.plans.live import detect
+    from cellguard.plans.serving import Model
 
     rng = np.random.default_rng(4)
     x, mean, scale = rng.normal(50, 9, size=(3, 12, 8)), rng.normal(50, 1, 8), rng.uniform(5, 12, 8)
@@ -457,7 +458,7 @@ def test_live_scores_equal_scores_of_scaled_sequences(spark):
     seqs = spark.createDataFrame([(i, x[i].tolist()) for i in range(3)], "window_id long, x array<array<double>>")
     scaled = (x - mean) / scale
     want = np.abs(scaled - ae.forward(weights, scaled)).mean(axis=(1, 2))
-    for r in detect(seqs, weights, 0.5, list(zip(mean.tolist(), scale.tolist()))).collect():
+    for r in detect(seqs, Model("r", 0.5, weights, list(zip(mean.tolist(), scale.tolist())))).collect():
         assert abs(r["score"] - want[r["window_id"]]) < 1e-9
         np.testing.assert_allclose(np.array(r["x"]), x[r["window_id"]])
 
