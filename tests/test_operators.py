@@ -369,6 +369,25 @@ def test_kernel_shap_is_exact_for_a_linear_function():
     np.testing.assert_allclose(phi[:, 0], (w * (x - background.mean(0))).reshape(-1), atol=1e-8)
 
 
+def test_shap_in_blocks_equals_one_piece_with_a_full_background(spark):
+    from cellguard.functions import autoencoder as ae
+    from cellguard.operators import explain
+    from cellguard.schema import INPUT_FEATURES
+
+    rng = np.random.default_rng(8)
+    weights, background, x = ae.init_weights(seed=3), rng.normal(size=(1024, 2, 8)), rng.normal(size=(2, 2, 8))
+    seqs = spark.createDataFrame([(i, x[i].tolist()) for i in range(2)], "msg_id long, x array<array<double>>")
+    got = explain.shap_values(seqs, weights, background, 2, by="feature", n_samples=40, max_cells=6, evaluations=8000).collect()
+    f = explain._outputs_fn(weights, 1, "feature")
+    for i in range(2):
+        phi, base = explain.kernel_shap_one(x[i], background, f, 40, np.random.default_rng([42, i]), 6)
+        mine = np.zeros_like(phi)
+        for r in (r for r in got if r["msg_id"] == i):
+            mine[r["step"] * 8 + INPUT_FEATURES.index(r["feature"]), r["output_idx"]] = r["weight"]
+            assert abs(r["base_value"] - base[r["output_idx"]]) < 1e-9
+        np.testing.assert_allclose(mine, phi, atol=1e-8)
+
+
 def test_kernel_shap_kept_cells_still_add_up():
     from cellguard.operators.explain import kernel_shap_one
 
