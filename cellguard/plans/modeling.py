@@ -136,7 +136,7 @@ def _train_job(
 
 
 def train_autoencoder(
-    spark: SparkSession, data_dir: str, epochs: int = 100, patience: int = 3, lr: float = 1e-3, seed: int = 42
+    spark: SparkSession, data_dir: str, epochs: int = 30, patience: int = 3, lr: float = 1e-3, seed: int = 42
 ) -> DataFrame:
     """Data-parallel training until it stops helping; returns the best weights as a tensor table with the best epoch."""
     cfg = TrainConfig(seq_len=MODEL_SEQ_LEN, epochs=epochs, lr=lr, seed=seed, warmup=1, patience=patience)
@@ -197,7 +197,7 @@ def next_version(spark: SparkSession, registry: str, name: str) -> int:
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, epochs: int = 100, patience: int = 3, registry_dir: str | None = None
+    spark: SparkSession, data_dir: str, epochs: int = 30, patience: int = 3, registry_dir: str | None = None
 ) -> DataFrame:
     """Train, pick the threshold on validation, evaluate on test with it, register the model.
 
