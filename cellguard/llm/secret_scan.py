@@ -24,9 +24,13 @@ def either_case(words: str) -> str:
 ASSIGN = re.compile("(" + either_case("password|passwd|secret|token|api_?key") + r""")["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
-#: Places that name a credential, with the value after it; wider than the known formats.
+#: Names of credentials, alone or with an ending that starts a new word: token_prod, keyId.
+NAMES = ("pass(?:word|wd|phrase|code)?", "pwd", "secret", "tokens?", "credentials?", "login", "pin", "key")
+#: Places that name a credential, with the value after it; wider than the known formats.  A name starts a word.
 CONTEXT = re.compile(
-    "(?:" + either_case("pass|pwd|secret|token|credential|login|pin|key") + r""")[A-Za-z_]{0,12}["']?\s{0,3}(?:[:=]>?|is\s)\s{0,3}["'`]?([^\s"'`]{6,})"""
+    "(?:(?<![A-Za-z])(?:" + either_case("|".join(NAMES))
+    + ")|(?<=[a-z])(?:" + "|".join(name.capitalize() for name in NAMES)
+    + r"""))(?:_[A-Za-z_]{0,12}|[A-Z][A-Za-z_]{0,12})?["']?\s{0,3}(?:[:=]>?|is\s)\s{0,3}["'`]?([^\s"'`]{6,})"""
 )
 KINDS = ("assign", "access", "hex", "guess")
 #: A value that takes 10 to this power guesses or more is a secret.
@@ -43,8 +47,10 @@ COMMON = (
 #: Keyboard rows and orders of characters that people walk along.
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 STEPS = {pair for row in WALKS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
-#: A part of a value has so many characters at most; longer runs are several parts.
+#: A word or date in a value has so many characters at most; repeats and walks have any length.
 LONGEST = 24
+#: Guesses, as powers of 10, for one character repeated and for a walk: where it starts, which way, and up to 100 lengths.
+REPEAT, WALK = log10(95 * 100), log10(2 * len(WALKS) * 10 * 100)
 DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d)")
 
 
@@ -55,9 +61,9 @@ def span_cost(part: str, ranks: dict[str, int]) -> float:
         cost = log10(ranks[low] + 1) + (0 if part == low else 0.3 if part in (low.capitalize(), low.upper()) else 0.15 * len(part))
     if len(part) >= 3:
         if part == part[0] * len(part):
-            cost = min(cost, log10(95 * len(part)))
+            cost = min(cost, REPEAT)
         if all(pair in STEPS for pair in zip(low, low[1:])):
-            cost = min(cost, log10(2 * len(WALKS) * 10 * len(part)))
+            cost = min(cost, WALK)
         if 4 <= len(part) <= 10 and DATE.fullmatch(part):
             cost = min(cost, log10(366 * 120))
     return cost
@@ -69,10 +75,17 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
     Parts are words by rank, dates, repeats, keyboard walks, or characters that
     must be tried one by one.  Each part costs a little besides, for its place.
     """
-    best = [0.0]
+    best, low = [0.0], [c.lower() for c in value]
+    runs = [inf, inf]  # cheapest start of a repeat and of a walk that go on to here
     for end in range(1, len(value) + 1):
         last = value[end - 1]
         cost = best[end - 1] + log10(10 if last.isdigit() else 26 if last.isalpha() else 33)
+        for kind, (goes_on, price) in enumerate(((lambda i: value[i - 1] == value[i], REPEAT), (lambda i: (low[i - 1], low[i]) in STEPS, WALK))):
+            if end < 3 or not goes_on(end - 1):
+                runs[kind] = inf
+            elif goes_on(end - 2):
+                runs[kind] = min(runs[kind], best[end - 3])
+                cost = min(cost, runs[kind] + 0.3 + price)
         for start in range(max(0, end - LONGEST), end - 1):
             if best[start] + 0.3 < cost:
                 cost = min(cost, best[start] + 0.3 + span_cost(value[start:end], ranks))
