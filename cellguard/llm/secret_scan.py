@@ -13,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellguard.llm.storage import stored
+from cellguard.llm.url_filter import BloomFilter
 from cellguard.session import ship_package, table
 
 
@@ -37,6 +39,8 @@ KINDS = ("assign", "access", "hex", "guess")
 HARD = 10.0
 #: A guesser knows so many of the corpus's words at most, each from so many different texts at least.
 WORDS, LEAST_TEXTS = 50_000, 5
+#: Most keys that the filter of repeated texts is made for, one byte each.
+FILTER_KEYS = 20_000_000
 WORD = re.compile(r"[^\W\d_]{3,}")
 
 #: Words that people put into passwords, most common first.
@@ -140,11 +144,33 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("text_hash"), pa.array(words, pa.list_(pa.string()))], ["text_hash", "words"])
 
 
+def text_counts(docs: DataFrame) -> DataFrame:
+    """In how many different texts each word occurs.
+
+    Texts that a Bloom filter of repeated hashes doesn't know are met once, so their words
+    are summed up where they are.  Only the word lists of the others are shuffled, to
+    drop repeats; a fuller filter sends more of them there and changes no count.
+    """
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    repeated = stored(texts.groupBy(F.col("text_hash").alias("key")).agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-texts")
+    known = BloomFilter(repeated, min(repeated.count(), FILTER_KEYS), 0).may_have(F.col("text_hash"))
+    words = lambda rows: rows.mapInArrow(_words, "text_hash long, words array<string>")
+    once = words(texts.where(~known)).unionByName(words(texts.where(known)).dropDuplicates(["text_hash"]))
+    return once.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+
+
 def word_ranks(docs: DataFrame) -> dict[str, int]:
     """Ranks of words that a guesser tries first: common password words, then the corpus's by the number of different texts."""
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(_words, "text_hash long, words array<string>")
-    counts = texts.dropDuplicates(["text_hash"]).select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    words = [r["word"] for r in counts.where(F.col("n") >= LEAST_TEXTS).orderBy(F.desc("n"), "word").limit(WORDS).collect()]
+    counts = stored(text_counts(docs).where(F.col("n") >= LEAST_TEXTS), "word-counts")
+    # The count at which the list is full comes first, so that only words of the list are fetched.
+    cut, room = 0, WORDS
+    for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(WORDS).collect():
+        if r["words"] >= room:
+            cut = r["n"]
+            break
+        room -= r["words"]
+    above, at_cut = counts.where(F.col("n") > cut), counts.where(F.col("n") == cut).orderBy("word").limit(room)
+    words = [word for word, _ in sorted(above.union(at_cut).collect(), key=lambda r: (-r["n"], r["word"]))]
     return {word: i for i, word in enumerate(dict.fromkeys([*COMMON, *words]), 1)}
 
 
