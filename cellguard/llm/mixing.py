@@ -63,12 +63,13 @@ def mix_sources(
     its source's repetition rate.  The draw inverts the distribution at a hash of
     the seed and the document, so a rerun gives the same rows.  All copies are
     then shuffled over the whole output.  The result has the input's columns,
-    in which ``doc_id`` may repeat, and ``copy``, counted from 1.
+    in which ``doc_id`` may repeat, and ``copy``, counted from 1 (``copy_number`` if
+    the input has a column ``copy``).
 
     A null source is a source of its own.  Sources without any text get no rows,
     as no repetition of them reaches a share.  Equal rows get equal counts.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"]).alias("row"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     rates = repetition_rates(docs, weights, smoothing, epochs)
     draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
     rates = rates.where("rate > 0").select("source", draws.alias("draws"), poisson_steps(F.col("rate") / draws).alias("steps"))
@@ -79,10 +80,10 @@ def mix_sources(
         rows.join(rates, F.col("row.source").eqNullSafe(F.col("source")))
         .select("row", times.alias("times"))
         .where("times > 0")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("number"))
     )
-    place = F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy", F.length("row.text"))
-    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*", "copy")
+    place = F.xxhash64(F.lit(seed + 1), "row.doc_id", "number", F.length("row.text"))
+    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*", F.col("number").alias("copy_number" if "copy" in docs.columns else "copy"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

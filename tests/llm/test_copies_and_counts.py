@@ -112,12 +112,14 @@ def test_mixing_reaches_the_target_shares(spark):
     data = [(i, sentence(i % 50, 20), "en", "big" if i % 4 else ("small" if i % 8 else None), 0, "x", "y", 1, 2) for i in range(6000)]
     docs = frame(spark, data)
     mixed = mixing.mix_sources(docs, {"big": 1, "small": 2, None: 1}, epochs=2.0)
-    assert mixed.columns == [c for c in docs.columns if c != "copy"] + ["copy"]
+    assert mixed.columns == [*docs.columns, "copy_number"]
+    assert {r["copy"] for r in mixed.select("copy").collect()} == {"x"}  # the input's own column stays
+    assert mixing.mix_sources(docs.drop("copy")).columns == [*docs.drop("copy").columns, "copy"]
     size = F.sum(F.length("text")).alias("n")
     total = docs.agg(size).first()["n"]
     shares = {r["source"]: r["n"] / total / 2 for r in mixed.groupBy("source").agg(size).collect()}
     assert all(abs(shares[k] - v) < 0.03 for k, v in {"big": 0.25, "small": 0.5, None: 0.25}.items())
-    assert sorted(mixed.select("doc_id", "copy").collect()) == sorted(mixing.mix_sources(docs.repartition(5), {"big": 1, "small": 2, None: 1}, epochs=2.0).select("doc_id", "copy").collect())
+    assert sorted(mixed.select("doc_id", "copy_number").collect()) == sorted(mixing.mix_sources(docs.repartition(5), {"big": 1, "small": 2, None: 1}, epochs=2.0).select("doc_id", "copy_number").collect())
     assert {r["source"] for r in mixing.mix_sources(docs, {"big": 1}).select("source").distinct().collect()} == {"big"}
     assert mixing.mix_sources(frame(spark, [])).count() == 0
     assert mixing.mix_sources(frame(spark)).count() > 0
