@@ -168,11 +168,6 @@ def write_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return read_splits(spark, out_dir).select("split", *CLEAN_ORDER)
 
 
-def device_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered devices."""
-    return table(spark, data_dir, "devices").select(DEVICE, "ip", "type", "malicious", "in_attacks")
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return; the tests compare each job with its statement.
 _KEPT = ", ".join(KEPT_COLUMNS)

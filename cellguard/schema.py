@@ -8,7 +8,6 @@ sequence cell ``x[step][j]`` always holds ``INPUT_FEATURES[j]``.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
 
 TIME = "report_time"
 DEVICE = "imeisv"
@@ -107,14 +106,3 @@ DECLARED_TYPES: dict[str, str] = dict(DECLARED_COLUMNS)
 
 # The column order most jobs present cleaned rows in: time, keys, labels, inputs, carried.
 CLEAN_ORDER: list[str] = [TIME, DEVICE, CELL, *LABEL_COLUMNS, *INPUT_FEATURES, *CARRIED_FEATURES]
-
-
-def telemetry_struct() -> T.StructType:
-    """The declared telemetry schema as a Spark ``StructType``."""
-    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in DECLARED_COLUMNS))
-
-
-def feature_index_sql(features: list[str] | None = None) -> str:
-    """SQL ``map`` literal from feature name to its model position."""
-    feats = features or INPUT_FEATURES
-    return "map(" + ", ".join(f"'{f}', {i}" for i, f in enumerate(feats)) + ")"
