@@ -8,7 +8,6 @@ sequence cell ``x[step][j]`` always holds ``INPUT_FEATURES[j]``.
 
 from __future__ import annotations
 
-
 TIME = "report_time"
 DEVICE = "imeisv"
 CELL = "cell"
