@@ -388,6 +388,43 @@ def test_shap_in_blocks_equals_one_piece_with_a_full_background(spark):
         np.testing.assert_allclose(mine, phi, atol=1e-8)
 
 
+def test_reconstructor_equals_the_forward_pass():
+    from cellguard.functions import autoencoder as ae
+
+    x = np.random.default_rng(6).normal(size=(150, 12, 8)) * np.array([1.0, 60.0, 1.0])[np.arange(150) % 3][:, None, None]
+    for layers, heads in ((1, 1), (2, 4)):
+        weights = ae.init_weights(layers=layers, seed=layers)
+        want = ae.forward(weights, x, heads)
+        np.testing.assert_allclose(ae.Reconstructor(weights, 12, heads)(x), want, atol=1e-12)
+        np.testing.assert_allclose(ae.Reconstructor(weights, 12, heads, np.float32)(x), want, atol=1e-4)
+    assert ae.Reconstructor(weights, 12)(x[:0]).shape == (0, 12, 8)
+
+
+def test_coalitions_drawn_at_once_equal_those_drawn_one_by_one():
+    from cellguard.operators.explain import shapley_coalitions
+
+    got, rng, sizes = shapley_coalitions(96, 400, np.random.default_rng(5)), np.random.default_rng(5), np.arange(1, 96)
+    p = 1 / (sizes * (96 - sizes))
+    for row, size in zip(got, rng.choice(sizes, 200, p=p / p.sum())):
+        assert sorted(rng.choice(96, size, replace=False)) == np.nonzero(row)[0].tolist()
+    assert (got[200:] == ~got[:200]).all()
+
+
+def test_shap_runs_the_model_once_per_different_coalition():
+    from cellguard.operators.explain import kernel_shap_one
+
+    rng, rows = np.random.default_rng(8), []
+    x, background = rng.normal(size=(2, 3)), rng.normal(size=(4, 2, 3))
+
+    def f(batch):
+        rows.append(len(batch))
+        return (batch**2).mean(axis=(1, 2))[:, None]
+
+    phi, base = kernel_shap_one(x, background, f, 2000, rng, max_cells=None)
+    assert sum(rows) <= 4 * (2**6 - 2) + 4 + 1
+    np.testing.assert_allclose(phi[:, 0], ((x**2 - (background**2).mean(0)) / 6).reshape(-1), atol=1e-8)
+
+
 def test_kernel_shap_kept_cells_still_add_up():
     from cellguard.operators.explain import kernel_shap_one
 
