@@ -46,6 +46,14 @@ def test_local_steps_learn_like_steps_on_all_rows(spark, sequences, monkeypatch)
     assert losses == sorted(losses, reverse=True) and losses[-1] < 1.2 * plain[-1]
 
 
+def test_summed_gradient_equals_the_sum_of_each_sequences():
+    x = np.random.default_rng(2).normal(size=(30, 12, 8))
+    weights = ae.init_weights(layers=2)
+    each, summed = (ae.loss_and_grad(weights, x, num_heads=2, each=e)[1] for e in (True, False))
+    for name in weights:
+        np.testing.assert_allclose(summed[name], each[name].sum(0), atol=1e-9)
+
+
 def test_private_draws_differ_between_runs_and_keep_their_rate():
     first, second = training.drawn(200_000, 0.1), training.drawn(200_000, 0.1)
     assert (first != second).any()
