@@ -400,6 +400,21 @@ def test_reconstructor_equals_the_forward_pass():
     assert ae.Reconstructor(weights, 12)(x[:0]).shape == (0, 12, 8)
 
 
+def test_errors_of_a_large_batch_need_little_memory():
+    import tracemalloc
+
+    from cellguard.functions import autoencoder as ae
+    from cellguard.operators.explain import _mse_fn
+
+    f, x = _mse_fn(ae.init_weights(), 1), np.ones((10_000, 12, 8))
+    tracemalloc.start()
+    try:
+        f(x)
+        assert tracemalloc.get_traced_memory()[1] < 6 * x.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_coalitions_drawn_at_once_equal_those_drawn_one_by_one():
     from cellguard.operators.explain import shapley_coalitions
 
