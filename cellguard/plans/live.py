@@ -203,9 +203,9 @@ def compare_models(spark: SparkSession, data_dir: str, base: str | None = None)
     """
     root = base or new_output_path(spark, "comparison")
     seqs = cut_lineage(stream_sequences(spark, data_dir, os.path.join(root, "feed")))
-    tensors, rows = table(spark, data_dir, "model_tensors"), []
+    tensors, rows, fitted = table(spark, data_dir, "model_tensors"), [], {}
     for r in [] if seqs.isEmpty() else compared_versions(table(spark, data_dir, "model_versions"), tensors).collect():
-        scaler = model_scaler(spark, r["run_id"], os.path.join(root, "scalers"), data_dir)
+        scaler = model_scaler(spark, r["run_id"], os.path.join(root, "scalers"), data_dir, fitted)
         model = Model(r["run_id"], r["threshold"], load_weights(tensors, r["run_id"]), scaler)
         scored = cut_lineage(detect(seqs, model).select("score", "is_anomaly", "label"))
         found = scored.agg(F.count("*"), F.avg("score"), F.avg(F.col("is_anomaly").cast("int"))).first()

@@ -415,6 +415,22 @@ def test_errors_of_a_large_batch_need_little_memory():
         tracemalloc.stop()
 
 
+def test_models_without_a_scaler_share_one_fit(spark, tmp_path, monkeypatch):
+    from cellguard.plans import serving
+    from cellguard.schema import INPUT_FEATURES
+
+    fits, fitted = [], {}
+
+    def fit(spark, data_dir, path):
+        fits.append(path)
+        spark.createDataFrame([(f, float(i), 2.0) for i, f in enumerate(INPUT_FEATURES)], "feature string, mean double, scale double").write.parquet(path)
+
+    monkeypatch.setattr(serving, "fit_scaler", fit)
+    found = [serving.model_scaler(spark, run, str(tmp_path), "telemetry", fitted) for run in ("a", "b", "b")]
+    assert len(fits) == 1 and found == [[(float(i), 2.0) for i in range(len(INPUT_FEATURES))]] * 3
+    assert (tmp_path / "run_id=b").is_dir()
+
+
 def test_coalitions_drawn_at_once_equal_those_drawn_one_by_one():
     from cellguard.operators.explain import shapley_coalitions
 
