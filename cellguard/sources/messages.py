@@ -43,18 +43,23 @@ def encode_ticks(
     cols = [c for c in (columns or df.columns)]
     types = dict(df.dtypes)
 
-    def cell(c: str) -> Column:
-        v = F.col(f"`{c}`")
+    def written(c: str, v: Column) -> Column:
         if types[c] == "timestamp":
             return F.date_format(v, ISO_FORMAT)
         if types[c] in ("double", "float"):
             return F.when(~F.isnan(v), v)
         return v
 
-    fields = [cell(c).alias(c) for c in cols if c != order_col]
-    rows = F.struct(F.col(order_col).alias("_k"), *fields, *([cell(order_col).alias(order_col)] if order_col in cols else []))
+    # values are shuffled as they are and written as text afterwards; the time, equal in all rows of a message, only as the key
+    rows = F.struct(F.col(order_col).alias("_k"), *[F.col(f"`{c}`") for c in cols if c not in (order_col, time_col)])
     grouped = df.where(F.col(time_col).isNotNull()).groupBy(time_col).agg(F.sort_array(F.collect_list(rows)).alias("_rows"))
-    payload = F.to_json(F.struct(*[field_of("_rows", c).alias(c) for c in cols]))
+
+    def values(c: str) -> Column:
+        if c == time_col:
+            return F.array_repeat(written(c, F.col(time_col)), F.size("_rows"))
+        return F.transform(field_of("_rows", "_k" if c == order_col else c), lambda v: written(c, v))
+
+    payload = F.to_json(F.struct(*[values(c).alias(c) for c in cols]))
     return grouped.select(time_col, F.size("_rows").cast("int").alias("devices"), payload.alias("payload"))
 
 

@@ -431,6 +431,19 @@ def test_models_without_a_scaler_share_one_fit(spark, tmp_path, monkeypatch):
     assert (tmp_path / "run_id=b").is_dir()
 
 
+def test_tick_messages_are_shuffled_before_they_become_text(spark):
+    import json
+
+    from cellguard.sources.messages import encode_ticks
+
+    rows = spark.sql("select timestamp'2024-01-01 00:00:00' report_time, 'b' imeisv, double('nan') x union all select timestamp'2024-01-01 00:00:00', 'a', 1.5")
+    messages = encode_ticks(rows)
+    grouping = [line for line in messages._jdf.queryExecution().optimizedPlan().toString().splitlines() if "collect_list" in line]
+    assert grouping and not any("date_format" in line for line in grouping)
+    at = "2024-01-01T00:00:00.000000+00:00"
+    assert json.loads(messages.first()["payload"]) == {"report_time": [at, at], "imeisv": ["a", "b"], "x": [1.5, None]}
+
+
 def test_coalitions_drawn_at_once_equal_those_drawn_one_by_one():
     from cellguard.operators.explain import shapley_coalitions
 
