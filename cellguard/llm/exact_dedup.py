@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellguard.llm.sieve import only_listed
 from cellguard.llm.storage import stored
 from cellguard.session import ship_package, table
 
@@ -134,9 +135,7 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     marked = stored(messages.join(answers, ["sender", "owner"]).mapInArrow(_marked, f"doc_id {id_type}, digest binary, suspect boolean"), "marked-texts")
 
     suspects = marked.where("suspect").select("doc_id", "digest")
-    # The suspects grow with the corpus, so they are never broadcast.
-    ids = suspects.select(F.col("doc_id").alias("suspect_id")).hint("merge")
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi")
+    texts = only_listed(docs.select("doc_id", "text"), suspects.select("doc_id"), F.col("doc_id"))
     groups = (
         texts.select("doc_id", normalised(F.col("text")).alias("text"))
         .groupBy("text")

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from cellguard.llm.components import components
 from cellguard.llm.hashing import BASE, mix, shingle_sets
+from cellguard.llm.sieve import only_listed
 from cellguard.llm.storage import stored
 from cellguard.session import ship_package, table
 
@@ -227,10 +228,13 @@ def _link(percent: int, id_type: pa.DataType):
     return run
 
 
-def _in_company(frontier: DataFrame) -> DataFrame:
-    """Rows of nodes with two sets or more, with the node's size."""
-    sizes = frontier.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return frontier.join(sizes, "node")
+def _sized(frontier: DataFrame) -> DataFrame:
+    """The rows with the size of their node where that is large, else null.
+
+    Only the nodes are counted and joined, so the signatures stay where they are.
+    """
+    sizes = frontier.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > SMALL)
+    return frontier.join(stored(sizes, "large-nodes"), "node", "left")
 
 
 def _groups(nodes: DataFrame, similarity: float) -> DataFrame:
@@ -249,24 +253,24 @@ def similar_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFr
     group.  ``sets`` has ``member``, ``nodes`` and ``signature``, a row for each distinct set.
     """
     id_type = sets.schema["member"].dataType.simpleString()
-    first = _in_company(sets.select("member", F.explode("nodes").alias("node")))
-    large = stored(first.join(sets.select("member", "signature"), "member"), "nodes")
-    small, begun, dense = [large.where(F.col("size") <= SMALL)], large.where(F.col("size") > SMALL), None
     columns = ["node", "member", "signature"]
+    rows = _sized(sets.select(F.explode("nodes").alias("node"), "member", "signature"))
+    large = stored(rows.where("size is not null"), "nodes")
+    small, begun, dense = [rows.where("size is null")], large, None
     for levels in LEVELS:
-        large = large.where(F.col("size") > SMALL)
         if large.isEmpty():
             break
         frontier = stored(large.select(*columns).mapInArrow(_branch(levels, similarity), f"node long, member {id_type}, signature binary"), "nodes")
-        large = stored(_in_company(frontier), "nodes")
-        small.append(large.where(F.col("size") <= SMALL))
+        rows = _sized(frontier)
+        large = rows.where("size is not null")
+        small.append(rows.where("size is null"))
     else:
         parts = F.ceil(F.col("size") / (2 * SMALL)).cast("long")
         dealt = F.pmod(F.xxhash64("member", "node"), F.lit(1 << 40))
         shared = dealt < F.lit(float(SHARED << 40)) / F.col("size")
         own = F.array(*[F.pmod(F.xxhash64("node", "member", F.lit(i)), parts) + i * parts for i in range(DEALS)])
         part = F.when(shared, F.sequence(F.lit(0).cast("long"), DEALS * parts - 1)).otherwise(own)
-        dense = large.where(F.col("size") > SMALL)
+        dense = large
         dealt_out = dense.select("node", "member", "signature", F.explode(part).alias("part"))
         small.append(dealt_out.select(F.xxhash64("node", "part").alias("node"), "member", "signature", F.lit(0).cast("long").alias("size")))
     nodes = small[0].select(*columns)
@@ -344,8 +348,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     def confirmed(groups: DataFrame) -> DataFrame:
         """Links within each group, on the full sets."""
         groups = stored(groups, "groups")
-        wanted = groups.select(F.col("member").alias("doc_id")).distinct().hint("merge")
-        full = texts.join(wanted, "doc_id").mapInArrow(_sets(width), f"member {id_type}, hashes binary")
+        full = only_listed(texts, groups.select("member").distinct(), F.col("doc_id")).mapInArrow(_sets(width), f"member {id_type}, hashes binary")
         gathered = groups.join(full, "member").repartition("group").sortWithinPartitions("group", "member").select("group", "member", "hashes")
         return stored(gathered.mapInArrow(_link(percent, to_arrow_type(id_field)), f"a {id_type}, b {id_type}"), "confirmed-links")
 

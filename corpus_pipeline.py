@@ -6,12 +6,11 @@ stored, and the next stage reads it from there.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellguard.llm import exact_dedup, mixing, near_dedup, packing, quality
+from cellguard.llm.sieve import only_listed, without_listed
 from cellguard.llm.storage import stored
 from cellguard.session import table
 
@@ -21,26 +20,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.good_documents(docs, quality.fit(docs, table(spark, sf_dir, "labels")))
 
 
-def keep_listed(docs: DataFrame, kept: DataFrame, *keys: Column) -> DataFrame:
-    """The documents whose ``keys`` are a row of ``kept``."""
-    kept = kept.toDF(*(f"kept_{i}" for i in range(len(keys)))).distinct().hint("merge")
-    same = [key.eqNullSafe(F.col(f"kept_{i}")) for i, key in enumerate(keys)]
-    return docs.join(kept, reduce(Column.__and__, same), "left_semi")
-
-
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep one with the smallest id, also where that id is repeated."""
-    digest = F.sha2(exact_dedup.normalised(F.col("text")), 256)
-    kept = stored(exact_dedup.equal_texts(docs).where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n")), "kept-texts")
-
-    def listed(rows: DataFrame) -> DataFrame:
-        return keep_listed(docs, rows.select("doc_id", "text_sha256"), F.col("doc_id"), digest)
-
-    repeated = kept.where("n > 1")
+    keys = F.col("doc_id"), F.sha2(exact_dedup.normalised(F.col("text")), 256)
+    counts = exact_dedup.equal_texts(docs).groupBy("doc_id", "text_sha256", "kept").agg(F.count("*").alias("n"))
+    copies = stored(counts.where("n > 1 or not kept"), "copies")
+    once = without_listed(docs, copies.select("doc_id", "text_sha256"), *keys)
+    repeated = copies.where("kept").select("doc_id", "text_sha256")
     if repeated.isEmpty():
-        return listed(kept)
-    once = listed(repeated).withColumn("kept_digest", digest).dropDuplicates(["doc_id", "kept_digest"]).drop("kept_digest")
-    return listed(kept.where("n = 1")).unionByName(once)
+        return once
+    first = only_listed(docs, repeated, *keys).withColumn("kept_digest", keys[1]).dropDuplicates(["doc_id", "kept_digest"])
+    return once.unionByName(first.drop("kept_digest"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     if not docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
         key = F.struct(key.isNull().alias("no_id"), key.alias("id"), F.xxhash64("text").alias("text_hash"))
     groups = near_dedup.near_copies(docs.select(key.alias("doc_id"), "text"))
-    return keep_listed(docs, groups.where("kept").select("doc_id"), key)
+    return without_listed(docs, stored(groups.where("not kept").select("doc_id"), "copies"), key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellguard.llm import exact_dedup, fingerprint, hashing, mixing, packing, token_counts
+from cellguard.llm import exact_dedup, fingerprint, hashing, mixing, packing, sieve, token_counts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -146,3 +146,11 @@ def test_packing_keeps_every_token_and_fills_sequences(spark):
     long = real[real.doc_id == -3].sort_values("start")
     assert long.start.tolist() == np.cumsum([0, *long.n_tokens[:-1]]).tolist()
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
+
+def test_rows_that_are_not_listed_keep_their_place(spark):
+    rows = spark.range(0, 4000, 1, 8).select(F.when(F.col("id") != 7, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    listed = spark.createDataFrame([(3,), (3,), (None,), (90_000,)], "doc_id long")
+    assert sorted(r["text"] for r in sieve.only_listed(rows, listed, F.col("doc_id")).collect()) == ["3", "7"]
+    assert {r["text"] for r in sieve.without_listed(rows, listed, F.col("doc_id")).collect()} == {str(i) for i in range(4000)} - {"3", "7"}
+    passing, others = sieve.split_by(rows, F.col("doc_id"), listed)
+    assert {"3", "7"} <= {r["text"] for r in passing.collect()} and passing.count() < 20 and passing.count() + others.count() == 4000
