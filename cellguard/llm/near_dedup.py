@@ -234,7 +234,7 @@ def _sized(frontier: DataFrame) -> DataFrame:
     Only the nodes are counted and joined, so the signatures stay where they are.
     """
     sizes = frontier.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > SMALL)
-    return frontier.join(stored(sizes, "large-nodes"), "node", "left")
+    return stored(frontier.join(stored(sizes, "large-nodes"), "node", "left"), "nodes")
 
 
 def _groups(nodes: DataFrame, similarity: float) -> DataFrame:
@@ -255,7 +255,7 @@ def similar_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFr
     id_type = sets.schema["member"].dataType.simpleString()
     columns = ["node", "member", "signature"]
     rows = _sized(sets.select(F.explode("nodes").alias("node"), "member", "signature"))
-    large = stored(rows.where("size is not null"), "nodes")
+    large = rows.where("size is not null")
     small, begun, dense = [rows.where("size is null")], large, None
     for levels in LEVELS:
         if large.isEmpty():
