@@ -41,3 +41,18 @@ def test_balanced_sample_takes_as_many_of_each_class(spark):
     got = split.balanced_sample(df).collect()
     assert Counter(r["attack"] for r in got) == {0: 500, 1: 500} and len({r["id"] for r in got}) == 1000
     assert split.balanced_sample(df.where("attack = 0")).count() == 0
+
+
+def test_a_split_of_some_columns_equals_the_whole_split_and_computes_its_input_once(spark):
+    df = spark.createDataFrame(rows(), SCHEMA).repartition(5)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+
+    whole = Counter((r["value"], r["split"]) for r in split.stratified_split(df, ["device", "attack"]).collect())
+    part = split.stratified_split(df.mapInPandas(counted, SCHEMA), ["device", "attack"], columns=["value"])
+    assert part.columns == ["value", "split"] and Counter(map(tuple, part.collect())) == whole
+    assert seen.value == len(rows())
