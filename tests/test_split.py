@@ -1,10 +1,13 @@
 """Exact shares without sorting rows."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from cellguard.operators import split
+from cellguard.plans import modeling
+from cellguard.schema import LABEL, TIME
 
 SCHEMA = "device string, attack int, value long"
 
@@ -56,3 +59,17 @@ def test_a_split_of_some_columns_equals_the_whole_split_and_computes_its_input_o
     part = split.stratified_split(df.mapInPandas(counted, SCHEMA), ["device", "attack"], columns=["value"])
     assert part.columns == ["value", "split"] and Counter(map(tuple, part.collect())) == whole
     assert seen.value == len(rows())
+
+
+def test_ticks_of_all_splits_are_averaged_in_one_pass(spark, data_root, monkeypatch):
+    folder, passes, average = os.path.join(data_root, "sf0.001"), [], modeling.agg.aggregate_by_time
+    monkeypatch.setattr(modeling.agg, "aggregate_by_time", lambda *args, **options: passes.append(1) or average(*args, **options))
+    ticks = modeling.split_ticks(spark, folder)
+    assert len(passes) == 1
+    found = modeling.split_rows(spark, folder, 42).collect()
+    for name, got in ticks.items():
+        labels = {}
+        for r in found:
+            if r["split"] == name and (name != "train" or r[LABEL] == 0):
+                labels[r[TIME]] = max(labels.get(r[TIME], 0), r[LABEL])
+        assert labels and {r[TIME]: r[LABEL] for r in got.collect()} == labels
